@@ -16,6 +16,7 @@ JOB_MARKS = "job_marks"
 TRACKED = "tracked_countries"
 REQUESTS = "report_requests"
 DAILY = "daily_increments"
+REJECTS = "feed_rejects"
 
 INPUT_TABLES = [CASES, DEATHS, FEED_DOCS, JOB_MARKS, TRACKED, REQUESTS]
 
@@ -26,6 +27,7 @@ TABLE_DDL = {
     DAILY: ("obs_date STRING, country STRING, region STRING, "
             "number_of_cases_daily BIGINT, number_of_deaths_daily BIGINT"),
     JOB_MARKS: "stage STRING, mark STRING, seq BIGINT, set_at TIMESTAMP",
+    REJECTS: "doc_id BIGINT, measure STRING, http_status INT, noted_at TIMESTAMP",
 }
 
 MEASURE_OF = {CASES: "number_of_cases", DEATHS: "number_of_deaths"}
