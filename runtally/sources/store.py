@@ -98,6 +98,10 @@ class SeriesStore:
     # --- reads ----------------------------------------------------------------------
 
     def table(self, table: str) -> DataFrame:
+        """The table as it stands now; the file listing is refreshed first, since
+        appends from other sessions (a stream's micro-batches) do not
+        invalidate this session's cached listing."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def columns(self, table: str) -> list[tuple[str, str]]:
