@@ -5,13 +5,14 @@ hold one running total per series and day, dirty: repeated rows, reloads with
 other totals, null totals and malformed dates.  The steps here are
 
 1. reduce a raw table to one total per valid series-day (greatest non-null),
-2. inner-join the case and death series on series and day,
+2. keep the series-days both tables have (an inner join on series and day),
 3. take per-series differences in date order.
 
-Partitioning: each raw table is hash-partitioned on the series key *once*.
-That one exchange serves the reduce (a series-day lives in one series), the
-join (both sides are partitioned alike) and the window (partitioned by
-series), so a full rebuild shuffles every raw row exactly once.  A series is
+Partitioning: the two raw tables are stacked and hash-partitioned on the
+series key *once*.  That one exchange serves the reduce (a series-day lives
+in one series), the pairing of the two measures (one aggregation over the
+stack instead of a join) and the window (partitioned by series), so a full
+rebuild shuffles every raw row exactly once.  A series is
 bounded by the calendar (one row per day after the reduce), so no window
 partition grows with the data; a country holding many regions is spread over
 many tasks because the key includes the region.
@@ -61,9 +62,34 @@ def align(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     return cases.join(deaths, DAY_KEY, "inner").select(*JOINED_COLUMNS)
 
 
+def _tagged(raw: DataFrame, measure: str) -> DataFrame:
+    """Valid rows of one raw table in the shape shared by both, with a presence flag."""
+    cols = {CASES_TOTAL: F.lit(None).cast("bigint"), DEATHS_TOTAL: F.lit(None).cast("bigint")}
+    cols[measure] = F.col(measure)
+    return valid_rows(raw).select(*DAY_KEY, cols[CASES_TOTAL].alias(CASES_TOTAL),
+                                  cols[DEATHS_TOTAL].alias(DEATHS_TOTAL),
+                                  F.lit(measure == CASES_TOTAL).alias("_in_cases"),
+                                  F.lit(measure == DEATHS_TOTAL).alias("_in_deaths"))
+
+
+def series_days(cases_raw: DataFrame, deaths_raw: DataFrame) -> DataFrame:
+    """Both raw tables reduced per series-day in one aggregation, with presence flags.
+
+    The two tables are stacked and hash-partitioned on the series key once;
+    the per-day reduce and any later per-series window reuse that
+    partitioning, so all raw rows cross the network exactly once and no join
+    is needed to line the measures up.
+    """
+    stacked = _tagged(cases_raw, CASES_TOTAL).unionByName(_tagged(deaths_raw, DEATHS_TOTAL))
+    return (stacked.repartition(*SERIES).groupBy(*DAY_KEY)
+            .agg(F.max(CASES_TOTAL).alias(CASES_TOTAL), F.max(DEATHS_TOTAL).alias(DEATHS_TOTAL),
+                 F.max("_in_cases").alias("in_cases"), F.max("_in_deaths").alias("in_deaths")))
+
+
 def joined_series(cases_raw: DataFrame, deaths_raw: DataFrame) -> DataFrame:
-    """Reduced case and death totals joined per series-day."""
-    return align(reduce_totals(cases_raw, CASES_TOTAL), reduce_totals(deaths_raw, DEATHS_TOTAL))
+    """Reduced case and death totals of the series-days both tables have (an inner join)."""
+    days = series_days(cases_raw, deaths_raw)
+    return days.where(F.col("in_cases") & F.col("in_deaths")).select(*JOINED_COLUMNS)
 
 
 def increment(total: str, window) -> Column:

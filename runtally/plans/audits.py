@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runtally.functions.dates import is_valid_date
 from runtally.operators.series import (CASES_DAILY, CASES_TOTAL, DAY_KEY, DEATHS_DAILY,
                                        DEATHS_TOTAL, SERIES, joined_series, reduce_totals,
-                                       single_measure_daily, to_daily, valid_rows)
+                                       series_days, single_measure_daily, to_daily, valid_rows)
 from runtally.plans.reports import DAILY_HISTORY_SQL
 from runtally.sources import tables as T
 
@@ -95,14 +95,12 @@ FROM death_totals WHERE {VALID_DATE_SQL} GROUP BY 2, 3, 4 HAVING count(*) > 1"""
 def unmatched_days_audit(spark: SparkSession, source: str) -> DataFrame:
     """Series-days that only one raw table has; the join drops them silently.
 
-    Both reduced sides are already partitioned on the series key, so the
-    outer join adds no exchange.
+    Both tables are reduced in one aggregation over their stacked rows, so
+    no outer join is needed.
     """
-    c = reduce_totals(T.cases(spark, source), CASES_TOTAL).select(*DAY_KEY, F.lit(True).alias("in_c"))
-    d = reduce_totals(T.deaths(spark, source), DEATHS_TOTAL).select(*DAY_KEY, F.lit(True).alias("in_d"))
-    both = c.join(d, DAY_KEY, "full_outer")
-    return (both.where(F.col("in_c").isNull() | F.col("in_d").isNull())
-            .select(*DAY_KEY, F.when(F.col("in_c"), F.lit("cases")).otherwise(F.lit("deaths"))
+    days = series_days(T.cases(spark, source), T.deaths(spark, source))
+    return (days.where(F.col("in_cases") != F.col("in_deaths"))
+            .select(*DAY_KEY, F.when(F.col("in_cases"), F.lit("cases")).otherwise(F.lit("deaths"))
                     .alias("present_in")))
 
 
