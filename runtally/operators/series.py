@@ -8,14 +8,15 @@ other totals, null totals and malformed dates.  The steps here are
 2. keep the series-days both tables have (an inner join on series and day),
 3. take per-series differences in date order.
 
-Partitioning: the two raw tables are stacked and hash-partitioned on the
-series key *once*.  That one exchange serves the reduce (a series-day lives
-in one series), the pairing of the two measures (one aggregation over the
-stack instead of a join) and the window (partitioned by series), so a full
-rebuild shuffles every raw row exactly once.  A series is
-bounded by the calendar (one row per day after the reduce), so no window
-partition grows with the data; a country holding many regions is spread over
-many tasks because the key includes the region.
+Partitioning: the two raw tables are stacked and reduced in one aggregation
+per series-day, which also pairs the two measures (no join).  The aggregation
+combines rows inside each scan task before its shuffle, so retried loads that
+copy one series-day many times collapse where they are read instead of
+piling up in one task.  The reduced rows, one per series-day, are then
+shuffled once more on the series key for the increment window.  A series is
+bounded by the calendar, so no window partition grows with the data; a
+country holding many regions is spread over many tasks because the key
+includes the region.
 """
 
 from __future__ import annotations
@@ -45,16 +46,10 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return raw.where(is_valid_date("obs_date"))
 
 
-def reduce_totals(raw: DataFrame, measure: str, *, by_series: bool = True) -> DataFrame:
-    """One total per valid series-day: the greatest non-null, null if all are null.
-
-    With ``by_series`` the rows are first hash-partitioned on (country, region),
-    which the later join and window reuse without another exchange.
-    """
-    rows = valid_rows(raw).select(*DAY_KEY, measure)
-    if by_series:
-        rows = rows.repartition(*SERIES)
-    return rows.groupBy(*DAY_KEY).agg(F.max(measure).alias(measure))
+def reduce_totals(raw: DataFrame, measure: str) -> DataFrame:
+    """One total per valid series-day: the greatest non-null, null if all are null."""
+    return (valid_rows(raw).select(*DAY_KEY, measure)
+            .groupBy(*DAY_KEY).agg(F.max(measure).alias(measure)))
 
 
 def align(cases: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -75,13 +70,12 @@ def _tagged(raw: DataFrame, measure: str) -> DataFrame:
 def series_days(cases_raw: DataFrame, deaths_raw: DataFrame) -> DataFrame:
     """Both raw tables reduced per series-day in one aggregation, with presence flags.
 
-    The two tables are stacked and hash-partitioned on the series key once;
-    the per-day reduce and any later per-series window reuse that
-    partitioning, so all raw rows cross the network exactly once and no join
-    is needed to line the measures up.
+    Stacking the two tables and aggregating once lines the measures up
+    without a join; the partial aggregation before the shuffle collapses
+    repeated rows where they are read.
     """
     stacked = _tagged(cases_raw, CASES_TOTAL).unionByName(_tagged(deaths_raw, DEATHS_TOTAL))
-    return (stacked.repartition(*SERIES).groupBy(*DAY_KEY)
+    return (stacked.groupBy(*DAY_KEY)
             .agg(F.max(CASES_TOTAL).alias(CASES_TOTAL), F.max(DEATHS_TOTAL).alias(DEATHS_TOTAL),
                  F.max("_in_cases").alias("in_cases"), F.max("_in_deaths").alias("in_deaths")))
 

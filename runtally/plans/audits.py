@@ -200,7 +200,7 @@ def region_vs_national_check(spark: SparkSession, source: str) -> DataFrame:
     Grouping is by (country, day), with partial aggregation before the
     shuffle, so a country with many regions sends one partial row per task.
     """
-    r = reduce_totals(T.cases(spark, source), CASES_TOTAL, by_series=False)
+    r = reduce_totals(T.cases(spark, source), CASES_TOTAL)
     national = F.col("region") == "All"
     g = (r.groupBy("country", "obs_date")
          .agg(F.max(national).alias("has_national"),

@@ -82,17 +82,18 @@ def feed_rows(decoded: DataFrame, tracked: DataFrame, measure: str) -> DataFrame
 
     Where documents disagree on a series-day, the earliest fetch wins, then
     the smallest doc_id.  Raises ``MissingCountries`` when an active country
-    appears in no accepted document.
+    appears in no accepted document.  Bodies are parsed once: the per-country
+    rows are materialized, then both the country check and the entries read
+    them.
     """
     active = tracked.where(F.col("active")).select("country").distinct()
-    present = FD.country_keys(decoded).select("country").distinct()
-    missing = active.join(present, "country", "left_anti")
+    by_country = _checkpoint(FD.countries(decoded).join(active, "country", "left_semi"))
+    missing = active.join(by_country.select("country").distinct(), "country", "left_anti")
     names = [r["country"] for r in missing.orderBy("country").take(20)]
     if names:
         raise MissingCountries(measure, names, missing.count())
     first = F.min_by("total", F.struct("fetched_at", "doc_id"))
-    return (FD.entries(decoded).join(active, "country", "left_semi")
-            .groupBy(*DAY_KEY).agg(first.alias("total")))
+    return FD.entries_of(by_country).groupBy(*DAY_KEY).agg(first.alias("total"))
 
 
 def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, measure: str) -> BatchResult:
@@ -144,12 +145,13 @@ def lookback_seeds(cases_raw: DataFrame, deaths_raw: DataFrame, mark: str, neede
     or history before the mark is exhausted.
     """
     remaining = _checkpoint(needed.select(*SERIES).distinct())
+    left = remaining.count()
     found: list[DataFrame] = []
     bounds = [_shift(mark, -w) for w in windows]
     spans = [(bounds[0], mark)] + [(lo, _shift(prev, -1)) for prev, lo in zip(bounds, bounds[1:])]
     spans.append((None, _shift(bounds[-1], -1)))
     for lo, hi in spans:
-        if remaining.isEmpty():
+        if left == 0:
             break
         span = F.col("obs_date") <= F.lit(hi)
         if lo is not None:
@@ -157,7 +159,8 @@ def lookback_seeds(cases_raw: DataFrame, deaths_raw: DataFrame, mark: str, neede
         joined = joined_series(cases_raw.where(span), deaths_raw.where(span))
         latest = _checkpoint(seed_rows_latest(joined.join(remaining, SERIES, "left_semi"), hi))
         found.append(latest)
-        remaining = _checkpoint(remaining.join(latest.select(*SERIES), SERIES, "left_anti"))
+        left -= latest.count()
+        remaining = remaining.join(latest.select(*SERIES), SERIES, "left_anti")
     if not found:
         return seed_rows_latest(joined_series(cases_raw.limit(0), deaths_raw.limit(0)), mark)
     out = found[0]

@@ -66,6 +66,18 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def spread(feed_docs: DataFrame) -> DataFrame:
+    """Documents hashed over all cores by doc_id before parsing.
+
+    A landed file often holds many large bodies in one row group, which a
+    scan reads in a single task; parsing is the expensive part, so it should
+    not inherit that task count.  A fixed partition count keeps adaptive
+    execution from merging the partitions back.
+    """
+    n = max(2, feed_docs.sparkSession.sparkContext.defaultParallelism)
+    return feed_docs.repartition(n, "doc_id")
+
+
 def decode(feed_docs: DataFrame) -> DataFrame:
     """Every landed response with ``accepted`` and, when accepted, its parsed body.
 
@@ -73,6 +85,7 @@ def decode(feed_docs: DataFrame) -> DataFrame:
     whose every value is an object whose every value is an object.  ``doc``
     holds country -> area -> raw area JSON, repeated keys resolved.
     """
+    feed_docs = spread(feed_docs)
     parsed = F.from_json("body", BODY_SCHEMA)
     well_formed = F.forall(F.map_values(F.col("_p")), lambda areas: areas.isNotNull() & F.forall(
         F.map_values(areas), lambda a: a.isNotNull() & is_object(a)))
@@ -85,16 +98,24 @@ def decode(feed_docs: DataFrame) -> DataFrame:
             .drop("_p"))
 
 
-def areas(decoded: DataFrame, *extra: str) -> DataFrame:
-    """One row per accepted document, country and area, with the area's members."""
-    acc = decoded.where(F.col("accepted"))
-    by_country = acc.select(*DOC_COLUMNS, *extra, F.explode("doc").alias("country", "areas"))
-    by_area = by_country.select(*DOC_COLUMNS, *extra, "country",
-                                F.explode("areas").alias("region", "area_json"))
-    return by_area.select(*DOC_COLUMNS, *extra, "country", "region",
+def countries(decoded: DataFrame) -> DataFrame:
+    """One row per accepted document and country, with the country's areas as raw JSON."""
+    return (decoded.where(F.col("accepted"))
+            .select(*DOC_COLUMNS, F.explode("doc").alias("country", "areas")))
+
+
+def areas_of(by_country: DataFrame) -> DataFrame:
+    """One row per document, country and area, with the area's members."""
+    by_area = by_country.select(*DOC_COLUMNS, "country", F.explode("areas").alias("region", "area_json"))
+    return by_area.select(*DOC_COLUMNS, "country", "region",
                           last_wins(F.from_json("area_json", OBJECT_SCHEMA)).alias("area"))
 
 
+def areas(decoded: DataFrame) -> DataFrame:
+    """One row per accepted document, country and area, with the area's members."""
+    return areas_of(countries(decoded))
+
+
 def dates_of(area: Column) -> Column:
     """The area's ``dates`` object as a map of raw values; null when missing or not an object."""
     return last_wins(F.from_json(area["dates"], OBJECT_SCHEMA))
@@ -134,7 +155,12 @@ def entries(decoded: DataFrame) -> DataFrame:
     obs_date, total.  Entries with malformed date keys are left out; sibling
     fields such as population are ignored; countries are not filtered.
     """
-    a = areas(decoded)
+    return entries_of(countries(decoded))
+
+
+def entries_of(by_country: DataFrame) -> DataFrame:
+    """Valid date entries of per-country rows (see ``countries``)."""
+    a = areas_of(by_country)
     e = a.select(*DOC_COLUMNS, "country", "region",
                  F.explode(dates_of(F.col("area"))).alias("obs_date", "raw"))
     return (e.where(is_valid_date("obs_date"))

@@ -12,16 +12,20 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_full_rebuild_shuffles_raw_rows_once(spark):
-    """Both raw tables go through one exchange on the series key; reduce, pairing and window reuse it."""
+def test_full_rebuild_reduces_before_shuffling(spark):
+    """Raw rows are combined per series-day before their one shuffle; only reduced rows move again."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         p = plan(reports.monthly_report(spark, data_dir("sf0.01")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)
-    assert len(exchanges) == 1, p
-    assert all(re.match(r"country#\d+, region#\d+, \d+", e) for e in exchanges), exchanges
+    assert len(exchanges) == 2, p
+    assert re.match(r"country#\d+, region#\d+, \d+", exchanges[0]), exchanges
+    assert re.match(r"obs_date#\d+, country#\d+, region#\d+, \d+", exchanges[1]), exchanges
+    below = p.split("Exchange hashpartitioning(obs_date")[1]
+    assert "partial_max" in below.split("Union")[0], p
+    assert "SortMergeJoin" not in p and "BroadcastHashJoin" not in p
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p
 
 
