@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runtally.functions.dates import day_number, is_valid_date, to_date
-from runtally.operators.series import (CASES_TOTAL, DEATHS_TOTAL, SERIES, joined_series, rows_after,
+from runtally.functions.dates import day_number, is_valid_date
+from runtally.operators.series import (CASES_TOTAL, DEATHS_TOTAL, joined_series, rows_after,
                                        seed_rows_exact, seed_rows_latest, seeded_daily, valid_rows)
 from runtally.plans import jobs as J
 from runtally.plans.audits import VALID_DATE_SQL

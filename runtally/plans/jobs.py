@@ -23,8 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runtally.functions.dates import is_valid_date
-from runtally.operators.series import (CASES_TOTAL, DAILY_COLUMNS, DAY_KEY, DEATHS_TOTAL, SERIES,
+from runtally.operators.series import (CASES_TOTAL, DAY_KEY, DEATHS_TOTAL, SERIES,
                                        daily_history, joined_series, seed_rows_latest,
                                        seeded_daily)
 from runtally.sources import feeds as FD
@@ -82,12 +81,11 @@ def feed_rows(decoded: DataFrame, tracked: DataFrame, measure: str) -> DataFrame
 
     Where documents disagree on a series-day, the earliest fetch wins, then
     the smallest doc_id.  Raises ``MissingCountries`` when an active country
-    appears in no accepted document.  Bodies are parsed once: the per-country
-    rows are materialized, then both the country check and the entries read
-    them.
+    appears in no accepted document.  Pass materialized documents, so the
+    country check and the entries do not parse the bodies twice.
     """
     active = tracked.where(F.col("active")).select("country").distinct()
-    by_country = _checkpoint(FD.countries(decoded).join(active, "country", "left_semi"))
+    by_country = FD.countries(decoded).join(active, "country", "left_semi")
     missing = active.join(by_country.select("country").distinct(), "country", "left_anti")
     names = [r["country"] for r in missing.orderBy("country").take(20)]
     if names:
@@ -103,7 +101,7 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
     the mark stays when no entry lies after the mark.
     """
     table, column, stage = FEED_TARGETS[measure]
-    decoded = FD.decode(feed_docs.where(F.col("measure") == measure))
+    decoded = _checkpoint(FD.decode(feed_docs.where(F.col("measure") == measure)).drop("body"))
     rejected = record_rejects(store, decoded)
     rows = feed_rows(decoded, tracked, measure)
     mark = store.mark(stage)
@@ -122,15 +120,14 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
 def record_rejects(store: SeriesStore, decoded: DataFrame) -> list[int]:
     """Append newly rejected documents to ``feed_rejects``; return up to 20 of their ids for the log."""
     store.create_table(REJECTS)
-    rejects = _checkpoint(decoded.where(~F.col("accepted"))
-                          .select("doc_id", "measure", "http_status",
-                                  F.current_timestamp().alias("noted_at"))
-                          .join(store.table(REJECTS).select("doc_id"), "doc_id", "left_anti"))
-    if store.append(REJECTS, rejects):
-        sample = [r["doc_id"] for r in rejects.select("doc_id").orderBy("doc_id").take(20)]
-        log.warning("rejected feed documents (%d), first ids: %s", rejects.count(), sample)
-        return sample
-    return []
+    rejects = (decoded.where(~F.col("accepted"))
+               .select("doc_id", "measure", "http_status", F.current_timestamp().alias("noted_at"))
+               .join(store.table(REJECTS).select("doc_id"), "doc_id", "left_anti"))
+    sample = [r["doc_id"] for r in rejects.select("doc_id").orderBy("doc_id").take(20)]
+    if sample:
+        store.append(REJECTS, rejects)
+        log.warning("rejected feed documents, first ids: %s", sample)
+    return sample
 
 
 # --- transform ------------------------------------------------------------------------
@@ -213,18 +210,21 @@ def rebuild_daily(store: SeriesStore) -> DataFrame:
 def catch_up(store: SeriesStore) -> list[BatchResult]:
     """Append the clean rows one joined date at a time from the stored mark.
 
-    Each step appends only its own date and advances the mark to it, so a
-    stop between steps resumes at the stored mark.
+    The increments after the mark are computed once (they do not depend on
+    how the dates are split), then each date is appended on its own and the
+    mark advanced to it, so a stop between steps resumes at the stored mark.
     """
+    mark = store.mark(M.TRANSFORM_STAGE)
+    rows = _checkpoint(increments_after(store.table(CASES), store.table(DEATHS), mark))
+    dates = [r[0] for r in rows.select("obs_date").distinct().orderBy("obs_date").collect()]
     results = []
-    while True:
-        mark = store.mark(M.TRANSFORM_STAGE)
-        span = F.col("obs_date") > F.lit(mark)
-        nxt = (joined_series(store.table(CASES).where(span), store.table(DEATHS).where(span))
-               .agg(F.min("obs_date")).collect()[0][0])
-        if nxt is None:
-            return results
-        results.append(append_increments(store, until=nxt))
+    for day in dates:
+        batch = rows.where(F.col("obs_date") == F.lit(day))
+        stored = store.table(DAILY).where(F.col("obs_date") == F.lit(day)).select(*DAY_KEY)
+        written = store.append(DAILY, batch.join(stored, DAY_KEY, "left_anti"))
+        store.set_marks({M.TRANSFORM_STAGE: day})
+        results.append(BatchResult(batch, written, day))
+    return results
 
 
 # --- whole runs -----------------------------------------------------------------------
@@ -273,11 +273,6 @@ def merge_revised(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame,
     return store.table(table)
 
 
-def valid_raw(store: SeriesStore, table: str) -> DataFrame:
-    """Rows of a raw table with valid dates: what downstream jobs read."""
-    return store.table(table).where(is_valid_date("obs_date"))
-
-
 def advance_mark(store: SeriesStore, stage: str, batch: DataFrame) -> str | None:
     """Store the latest date of a written batch as a stage's mark; an empty batch stores nothing."""
     top = _max_date(batch)
@@ -285,6 +280,3 @@ def advance_mark(store: SeriesStore, stage: str, batch: DataFrame) -> str | None
         store.set_marks({stage: top})
     return top
 
-
-def clean_columns(df: DataFrame) -> DataFrame:
-    return df.select(*DAILY_COLUMNS)

@@ -254,30 +254,34 @@ SELECT * FROM daily WHERE region = 'All'
 def dashboard_request_batch(spark: SparkSession, source: str) -> DataFrame:
     """Answer every stored dashboard request: latest day, month sums and range sums.
 
-    Requests are joined to per-series results on the series key; the range
-    part joins each request to its own series' rows and filters on the dates.
+    Each request is joined once to its own series' clean rows (at most one
+    per calendar day) and all three answers come from one aggregation per
+    request: the latest row, and sums restricted to the requested month and
+    range.  The clean data is computed once; a request's joined rows sit in
+    one task, so the aggregation is combined there before its shuffle.  A
+    series asked for by very many requests is a skewed join key, which
+    adaptive execution splits.
     """
     d = daily(spark, source)
     req = T.read(spark, source, T.REQUESTS).select(
         "request_id", "country", F.coalesce("region", F.lit("All")).alias("region"),
-        month_name_to_key("year", "month_name").alias("yearmo"), "range_start", "range_end")
-    latest = R.latest_day(d)
-    monthly = R.monthly_totals(d)
-    by_req = req.join(latest, SERIES, "left").join(monthly, [*SERIES, "yearmo"], "left")
-    ranged = (req.where(F.col("range_end").isNotNull() & (F.col("range_start") <= F.col("range_end")))
-              .select("request_id", *SERIES,
-                      F.date_format("range_start", "yyyy-MM-dd").alias("rs"),
-                      F.date_format("range_end", "yyyy-MM-dd").alias("re"))
-              .join(d, SERIES)
-              .where(F.col("obs_date").between(F.col("rs"), F.col("re")))
-              .groupBy("request_id")
-              .agg(F.sum(CASES_DAILY).alias("range_cases"), F.sum(DEATHS_DAILY).alias("range_deaths")))
-    return (by_req.join(ranged, "request_id", "left")
-            .select("request_id", F.col("date").alias("latest_date"),
-                    F.col(CASES_DAILY).alias("latest_cases"), F.col(DEATHS_DAILY).alias("latest_deaths"),
-                    F.col("number_of_cases_monthly").alias("month_cases"),
-                    F.col("number_of_deaths_monthly").alias("month_deaths"),
-                    "range_cases", "range_deaths"))
+        month_name_to_key("year", "month_name").alias("yearmo"),
+        F.date_format("range_start", "yyyy-MM-dd").alias("rs"),
+        F.date_format("range_end", "yyyy-MM-dd").alias("re"))
+    rows = req.join(d, SERIES, "left")
+    in_month = month_key("obs_date") == F.col("yearmo")
+    in_range = F.col("obs_date").between(F.col("rs"), F.col("re"))
+    last = F.max_by(F.struct("obs_date", CASES_DAILY, DEATHS_DAILY), "obs_date")
+    return (rows.groupBy("request_id")
+            .agg(last.alias("l"),
+                 F.sum(F.when(in_month, F.col(CASES_DAILY))).alias("month_cases"),
+                 F.sum(F.when(in_month, F.col(DEATHS_DAILY))).alias("month_deaths"),
+                 F.sum(F.when(in_range, F.col(CASES_DAILY))).alias("range_cases"),
+                 F.sum(F.when(in_range, F.col(DEATHS_DAILY))).alias("range_deaths"))
+            .select("request_id", F.col("l.obs_date").alias("latest_date"),
+                    F.col(f"l.{CASES_DAILY}").alias("latest_cases"),
+                    F.col(f"l.{DEATHS_DAILY}").alias("latest_deaths"),
+                    "month_cases", "month_deaths", "range_cases", "range_deaths"))
 
 
 DASHBOARD_REQUEST_BATCH_SQL = DAILY_HISTORY_SQL + """

@@ -29,7 +29,6 @@ from runtally.functions.dates import is_valid_date
 BODY_SCHEMA = "map<string, map<string, string>>"
 OBJECT_SCHEMA = "map<string, string>"
 DOC_COLUMNS = ["doc_id", "measure", "fetched_at", "source_url"]
-MEASURE_OF_TABLE = {"case_totals": "confirmed", "death_totals": "deaths"}
 
 
 def last_wins(m: Column) -> Column:

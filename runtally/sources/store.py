@@ -162,7 +162,7 @@ class SeriesStore:
         """Append one state row per stage, numbered after every existing row."""
         state = self.table(JOB_MARKS)
         rows = M.mark_rows(self.spark, marks, M.next_seq(state))
-        self.append(JOB_MARKS, rows)
+        self._conform(JOB_MARKS, rows).write.mode("append").saveAsTable(self.name(JOB_MARKS))
 
     def reset_marks(self) -> None:
         """Append a null mark per stage: the next runs start from the default mark."""

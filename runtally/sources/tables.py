@@ -30,8 +30,6 @@ TABLE_DDL = {
     REJECTS: "doc_id BIGINT, measure STRING, http_status INT, noted_at TIMESTAMP",
 }
 
-MEASURE_OF = {CASES: "number_of_cases", DEATHS: "number_of_deaths"}
-
 
 def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
