@@ -6,13 +6,11 @@ literal values, never spliced into SQL text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runtally.functions.dates import day_number, is_valid_date
-from runtally.operators.series import (CASES_TOTAL, DEATHS_TOTAL, joined_series, rows_after,
+from runtally.operators.series import (joined_series, rows_after,
                                        seed_rows_exact, seed_rows_latest, seeded_daily, valid_rows)
 from runtally.plans import jobs as J
 from runtally.plans.audits import VALID_DATE_SQL
@@ -62,15 +60,30 @@ def transform_new_rows(spark: SparkSession, source: str) -> DataFrame:
                               transform_mark(spark, source))
 
 
+# Raw rows of both measures with valid dates after a mark; the mark is a bound
+# parameter (:mark), never text spliced into the statement.
+SCAN_AFTER_MARK_STATEMENT = """
+SELECT 'case_totals' AS source, obs_date, country, region, number_of_cases AS total
+FROM {cases}
+WHERE obs_date > :mark AND obs_date RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'
+  AND try_to_date(obs_date, 'yyyy-MM-dd') IS NOT NULL
+UNION ALL
+SELECT 'death_totals' AS source, obs_date, country, region, number_of_deaths AS total
+FROM {deaths}
+WHERE obs_date > :mark AND obs_date RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'
+  AND try_to_date(obs_date, 'yyyy-MM-dd') IS NOT NULL
+"""
+
+
 def scan_after_mark(spark: SparkSession, source: str) -> DataFrame:
-    """Raw rows of both measures with valid dates strictly after the transform mark."""
+    """Raw rows of both measures with valid dates strictly after the transform mark.
+
+    Runs SQL with the mark bound as a named parameter; the comparison still
+    reaches the Parquet scans as a pushed filter.
+    """
     mark = transform_mark(spark, source)
-    parts = [valid_rows(df).where(F.col("obs_date") > F.lit(mark))
-             .select(F.lit(name).alias("source"), "obs_date", "country", "region",
-                     F.col(measure).alias("total"))
-             for name, df, measure in ((T.CASES, T.cases(spark, source), CASES_TOTAL),
-                                       (T.DEATHS, T.deaths(spark, source), DEATHS_TOTAL))]
-    return reduce(DataFrame.unionByName, parts)
+    return spark.sql(SCAN_AFTER_MARK_STATEMENT, args={"mark": mark},
+                     cases=T.cases(spark, source), deaths=T.deaths(spark, source))
 
 
 def parameterized_mark_sql(spark: SparkSession, source: str) -> DataFrame:

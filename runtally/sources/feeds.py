@@ -77,6 +77,21 @@ def spread(feed_docs: DataFrame) -> DataFrame:
     return feed_docs.repartition(n, "doc_id")
 
 
+def read_document_folder(spark, path: str, measure: str) -> DataFrame:
+    """Feed documents stored one per file in a folder, in the landed-response layout.
+
+    Each file is read whole (one row per file, however many lines it has);
+    the file's path is its source and its modification time its fetch time,
+    and a hash of the path is its id.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"))
+    return files.select(F.xxhash64("file_path").alias("doc_id"), F.lit(measure).alias("measure"),
+                        F.col("modified").alias("fetched_at"), F.col("file_path").alias("source_url"),
+                        F.lit(200).alias("http_status"), F.col("value").alias("body"))
+
+
 def decode(feed_docs: DataFrame) -> DataFrame:
     """Every landed response with ``accepted`` and, when accepted, its parsed body.
 

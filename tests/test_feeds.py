@@ -105,3 +105,12 @@ def test_revision_and_late_rows_follow_document_order(spark):
     assert diff == [("2022-06-02", 2, 1, 4, 5), ("2022-06-02", 3, 2, None, 4)]
     late = PF.first_carriers(e).where(F.col("obs_date") == "2022-06-01").collect()
     assert late[0]["first_doc_id"] == 2
+
+
+def test_document_folder_reads_whole_files(spark, tmp_path):
+    # Two invented documents, one spread over several lines.
+    (tmp_path / "a.json").write_text('{"A": {"All": {"dates": {"2022-06-01": 1}}}}')
+    (tmp_path / "b.json").write_text('{\n "B": {\n  "All": {"dates": {"2022-06-01": 2,\n "2022-06-02": 3}}}\n}\n')
+    docs = FD.read_document_folder(spark, str(tmp_path), "confirmed")
+    got = sorted(tuple(r) for r in FD.entries(FD.decode(docs)).select("country", "obs_date", "total").collect())
+    assert got == [("A", "2022-06-01", 1), ("B", "2022-06-01", 2), ("B", "2022-06-02", 3)]

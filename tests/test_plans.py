@@ -49,3 +49,11 @@ def test_mark_filter_reaches_the_scan(spark):
     span = F.col("obs_date") > F.lit("2022-06-20")
     p = plan(joined_series(T.cases(spark, src).where(span), T.deaths(spark, src).where(span)))
     assert p.count("GreaterThan(obs_date,2022-06-20)") == 2, p
+
+
+def test_bound_mark_reaches_the_scan(spark):
+    from runtally.plans import incremental
+    src = data_dir("sf0.01")
+    p = plan(incremental.scan_after_mark(spark, src))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", p)
+    assert len(pushed) == 2 and all("GreaterThan(obs_date," in f for f in pushed), p
