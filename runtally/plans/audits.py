@@ -53,13 +53,22 @@ FROM c WINDOW w AS (PARTITION BY country, region ORDER BY obs_date)"""
 def align_case_death_series(spark: SparkSession, source: str) -> DataFrame:
     """Raw case and death rows with valid dates, inner-joined as stored.
 
-    Repeats are kept, so repeated keys multiply.  Both sides are partitioned
-    on the series key only, which a country holding many regions still
-    spreads widely; a single repeated series-day multiplies only its own rows.
+    Repeats are kept, so a series-day stored m times in one table and n
+    times in the other gives m * n rows.  Each side is first counted per
+    (series-day, total) with map-side combining, so repeated copies never
+    travel through the join; the pairs are expanded after it, in the task
+    that holds the key.
     """
-    c = valid_rows(T.cases(spark, source)).select(*DAY_KEY, CASES_TOTAL)
-    d = valid_rows(T.deaths(spark, source)).select(*DAY_KEY, DEATHS_TOTAL)
-    return c.join(d, DAY_KEY, "inner").select(*DAY_KEY, CASES_TOTAL, DEATHS_TOTAL)
+    def counted(df: DataFrame, measure: str) -> DataFrame:
+        return (valid_rows(df).groupBy(*DAY_KEY, measure)
+                .agg(F.count(F.lit(1)).alias(f"n_{measure}")))
+
+    pairs = counted(T.cases(spark, source), CASES_TOTAL).join(
+        counted(T.deaths(spark, source), DEATHS_TOTAL), DAY_KEY, "inner")
+    copies = (F.col(f"n_{CASES_TOTAL}") * F.col(f"n_{DEATHS_TOTAL}")).cast("int")
+    return (pairs.select(*DAY_KEY, CASES_TOTAL, DEATHS_TOTAL,
+                         F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"))
+            .drop("_copy"))
 
 
 ALIGN_CASE_DEATH_SERIES_SQL = f"""
