@@ -27,11 +27,17 @@ def latest_day(daily: DataFrame) -> DataFrame:
                     F.col(f"l.{DEATHS_DAILY}").alias(DEATHS_DAILY)))
 
 
+def _total(c: str):
+    """Sum that is 0, not null, over rows whose values are all null (a clean table read
+    from elsewhere may hold nulls; the rebuilt one never does)."""
+    return F.coalesce(F.sum(c), F.lit(0).cast("bigint"))
+
+
 def monthly_totals(daily: DataFrame) -> DataFrame:
     """Sums of both daily values per series and calendar month with rows."""
     return (daily.groupBy(month_key("obs_date").alias("yearmo"), *SERIES)
-            .agg(F.sum(CASES_DAILY).alias("number_of_cases_monthly"),
-                 F.sum(DEATHS_DAILY).alias("number_of_deaths_monthly"))
+            .agg(_total(CASES_DAILY).alias("number_of_cases_monthly"),
+                 _total(DEATHS_DAILY).alias("number_of_deaths_monthly"))
             .select(*MONTHLY_COLUMNS))
 
 
@@ -43,8 +49,8 @@ def in_range(start: str, end: str):
 def range_totals(daily: DataFrame, start: str, end: str) -> DataFrame:
     """Sums per series over ``start``..``end`` inclusive; series without rows are absent."""
     return (daily.where(in_range(start, end)).groupBy(*SERIES)
-            .agg(F.sum(CASES_DAILY).alias("number_of_cases_custom"),
-                 F.sum(DEATHS_DAILY).alias("number_of_deaths_custom")))
+            .agg(_total(CASES_DAILY).alias("number_of_cases_custom"),
+                 _total(DEATHS_DAILY).alias("number_of_deaths_custom")))
 
 
 def series_rows(daily: DataFrame, country: str, region: str = "All") -> DataFrame:

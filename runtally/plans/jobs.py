@@ -111,7 +111,8 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
     if new_mark is None:
         return BatchResult(after, False, mark, rejected)
     stored = store.table(table).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
-    fresh = _checkpoint(after.join(stored, DAY_KEY, "left_anti"))
+    fresh = _checkpoint(after.join(stored, DAY_KEY, "left_anti")
+                        .select("obs_date", column, "country", "region"))
     written = store.append(table, fresh)
     store.set_marks({stage: new_mark})
     return BatchResult(fresh, written, new_mark, rejected)

@@ -145,3 +145,11 @@ def test_incremental_equals_full_history(spark, rows, split):
         if all(x is not None for (kk, i), v in totals.items() if kk == k for x in v):
             last = max(totals[(k, days[-1])])
             assert sum(v[0] for (kk, _), v in full.items() if kk == k) == last
+
+
+def test_all_null_month_sums_to_zero(spark):
+    # A made-up clean table read from elsewhere, with null daily values.
+    clean = spark.createDataFrame([("2020-03-01", "A", "All", None, None), ("2020-03-02", "A", "All", None, 1)],
+                                  "obs_date string, country string, region string, "
+                                  "number_of_cases_daily bigint, number_of_deaths_daily bigint")
+    assert [tuple(r)[3:] for r in R.monthly_totals(clean).collect()] == [(0, 1)]
