@@ -126,7 +126,7 @@ def single_measure_daily(raw: DataFrame, total: str, daily: str) -> DataFrame:
 # --- seeds and the incremental delta -------------------------------------------------
 
 def seed_rows_exact(joined: DataFrame, mark: str) -> DataFrame:
-    """Joined rows dated exactly on the mark: the reference's seed."""
+    """Joined rows dated exactly on the mark: seeds taken from the mark day only."""
     return joined.where(F.col("obs_date") == F.lit(mark)).select(*JOINED_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""A plain-Python reading of feed documents, used as the brute-force reference in tests."""
+"""A plain-Python reading of feed documents, the brute-force version the tests compare with."""
 
 from __future__ import annotations
 

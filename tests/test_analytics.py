@@ -82,6 +82,7 @@ def test_forecast_beats_naive_on_held_out_week(spark):
 
 
 def test_anomaly_scores_flag_injected_spikes(spark):
+    # A made-up series with two injected reporting errors.
     rows = _series(120, 300, 0.5, [10, 5, 0, 0, -5, -5, -5], 12, 7)
     spikes = {30: 5000, 75: -900}
     data = [(d, "A", "All", spikes.get(i, v), 3) for i, (d, v) in enumerate(rows)]

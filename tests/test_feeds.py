@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runtally.plans import feeds as PF
 from runtally.sources import feeds as FD
 from runtally.streaming.refresh import FEED_DOC_SCHEMA
-from tests import feed_reference as ref
+from tests import plain_feed as ref
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2022, 6, 29, 9, 0, tzinfo=dt.timezone.utc)

@@ -1,4 +1,4 @@
-"""Feed streams: day-by-day batches, a stop and restart, and the batch jobs as reference."""
+"""Feed streams: day-by-day batches, a stop and restart, compared with the batch jobs."""
 
 from __future__ import annotations
 
