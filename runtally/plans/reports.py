@@ -8,7 +8,7 @@ them in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runtally.functions.dates import month_name_to_key, month_key
@@ -317,3 +317,32 @@ SELECT request_id,
        THEN year || '-' || lpad(CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(month_name)) AS VARCHAR), 2, '0')
   END AS yearmo
 FROM report_requests"""
+
+
+def weekly_growth_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Week-over-week change of weekly national cases per country.
+
+    ``prev_cases`` is the previous calendar week's sum when that week has
+    rows; ``growth`` is ``(cases - prev_cases) / prev_cases`` when the
+    previous sum is positive, else null.  The lag runs per country over at
+    most one row per week, on data already partitioned by series.
+    """
+    weekly = R.weekly_totals(daily(spark, source).where(F.col("region") == "All"))
+    w = Window.partitionBy("country").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev = F.when(F.datediff(F.to_date("week_start"), F.to_date(prev_week)) == 7, F.lag("cases").over(w))
+    return (weekly.select("country", "week_start", "cases", prev.alias("prev_cases"))
+            .select("country", "week_start", "cases", "prev_cases",
+                    F.when(F.col("prev_cases") > 0,
+                           (F.col("cases") - F.col("prev_cases")) / F.col("prev_cases").cast("double"))
+                    .alias("growth")))
+
+
+WEEKLY_GROWTH_RATE_SQL = DAILY_HISTORY_SQL + """
+, w AS (SELECT country, strftime(date_trunc('week', CAST(obs_date AS DATE)), '%Y-%m-%d') AS week_start,
+               CAST(sum(number_of_cases_daily) AS BIGINT) AS cases
+        FROM daily WHERE region = 'All' GROUP BY 1, 2)
+SELECT a.country, a.week_start, a.cases, b.cases AS prev_cases,
+       CASE WHEN b.cases > 0 THEN (a.cases - b.cases) / CAST(b.cases AS DOUBLE) END AS growth
+FROM w a LEFT JOIN w b
+  ON a.country = b.country AND CAST(b.week_start AS DATE) = CAST(a.week_start AS DATE) - INTERVAL 7 DAY"""

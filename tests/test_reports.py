@@ -26,6 +26,7 @@ CASES = [
     (P.tracked_national_daily, P.TRACKED_NATIONAL_DAILY_SQL),
     (P.dashboard_request_batch, P.DASHBOARD_REQUEST_BATCH_SQL),
     (P.month_name_key, P.MONTH_NAME_TO_KEY_SQL),
+    (P.weekly_growth_rate, P.WEEKLY_GROWTH_RATE_SQL),
 ]
 
 
