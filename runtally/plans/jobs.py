@@ -265,12 +265,23 @@ def merge_revised(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame,
     Matched series-days become one row with the newest total; new series-days
     are inserted; other rows, repeats and invalid dates included, stay.  The
     merged table is written as a new version and switched in at once.
+
+    Feeds cover recent days, so only stored rows inside the published date
+    range take part in the anti-join (and its shuffle); rows outside it are
+    copied through unchanged without moving between tasks.
     """
     table, column, _ = FEED_TARGETS[measure]
-    source = newest_published(FD.decode(feed_docs), tracked, measure).select(
-        "obs_date", F.col("total").alias(column), "country", "region")
-    kept = store.table(table).join(source.select(*DAY_KEY), DAY_KEY, "left_anti")
-    store.replace(table, kept.unionByName(source))
+    source = _checkpoint(newest_published(FD.decode(feed_docs), tracked, measure).select(
+        "obs_date", F.col("total").alias(column), "country", "region"))
+    lo, hi = source.agg(F.min("obs_date"), F.max("obs_date")).collect()[0]
+    current = store.table(table)
+    if lo is None:
+        store.replace(table, current)
+        return store.table(table)
+    inside = F.col("obs_date").between(F.lit(lo), F.lit(hi))
+    outside = current.where(~inside | F.col("obs_date").isNull())
+    matched_window = current.where(inside).join(source.select(*DAY_KEY), DAY_KEY, "left_anti")
+    store.replace(table, outside.unionByName(matched_window).unionByName(source))
     return store.table(table)
 
 

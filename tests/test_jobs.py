@@ -168,3 +168,18 @@ def test_drop_removes_data_and_state_survives_reattach(spark, store):
     again = SeriesStore(spark, store.root, store.database).create_tables()
     assert again.mark(M.DEATHS_STAGE) == "2022-05-31"
     assert again.table(JOB_MARKS).count() == 3
+
+
+def test_merge_replaces_matched_days_once_and_keeps_the_rest(spark, store):
+    # Made-up stored rows: a repeated matched day, a malformed date and an old day.
+    store.append(CASES, spark.createDataFrame(
+        [("2022-06-02", 50, "A", "All"), ("2022-06-02", 51, "A", "All"), (" 2022-06-02", 1, "A", "All"),
+         ("2022-06-02", 7, "Gone", "All")],
+        "obs_date string, number_of_cases bigint, country string, region string"))
+    merged = sorted(tuple(r) for r in J.merge_revised(store, feeds(spark), tracked(spark)).collect())
+    assert [r for r in merged if r[0] == "2022-06-02" and r[2] == "A" and r[3] == "All"] == [
+        ("2022-06-02", 99, "A", "All")]
+    assert (" 2022-06-02", 1, "A", "All") in merged
+    assert ("2022-06-02", 7, "Gone", "All") in merged
+    assert ("2022-05-30", 3, "B", "All") in merged and ("2022-05-31", 8, "A", "All") in merged
+    assert len(merged) == 4 + 9  # four untouched rows plus one row per published series-day
