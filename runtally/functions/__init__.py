@@ -1 +1 @@
-
+"""Column expressions: date validation and keys, month-name parsing."""
