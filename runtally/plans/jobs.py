@@ -20,7 +20,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runtally.operators.series import (CASES_TOTAL, DAY_KEY, DEATHS_TOTAL, SERIES,
@@ -66,6 +66,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _checkpoint_counted(df: DataFrame) -> tuple[DataFrame, str | None, int]:
+    """Materialize a batch and get its latest obs_date and row count in the same pass."""
+    seen = Observation()
+    kept = df.observe(seen, F.max("obs_date").alias("top"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    stats = seen.get
+    return kept, stats["top"], int(stats["n"])
+
+
 def _max_date(df: DataFrame) -> str | None:
     return df.agg(F.max("obs_date")).collect()[0][0]
 
@@ -105,15 +113,15 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
     rejected = record_rejects(store, decoded)
     rows = feed_rows(decoded, tracked, measure)
     mark = store.mark(stage)
-    after = _checkpoint(rows.where(F.col("obs_date") > F.lit(mark))
-                        .select("obs_date", F.col("total").alias(column), "country", "region"))
-    new_mark = _max_date(after)
+    after, new_mark, _ = _checkpoint_counted(
+        rows.where(F.col("obs_date") > F.lit(mark))
+        .select("obs_date", F.col("total").alias(column), "country", "region"))
     if new_mark is None:
         return BatchResult(after, False, mark, rejected)
     stored = store.table(table).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
-    fresh = _checkpoint(after.join(stored, DAY_KEY, "left_anti")
-                        .select("obs_date", column, "country", "region"))
-    written = store.append(table, fresh)
+    fresh, _, n_fresh = _checkpoint_counted(after.join(stored, DAY_KEY, "left_anti")
+                                            .select("obs_date", column, "country", "region"))
+    written = store.append(table, fresh, rows=n_fresh)
     store.set_marks({stage: new_mark})
     return BatchResult(fresh, written, new_mark, rejected)
 
@@ -187,13 +195,13 @@ def append_increments(store: SeriesStore, until: str | None = None) -> BatchResu
     written and the mark stays.
     """
     mark = store.mark(M.TRANSFORM_STAGE)
-    rows = _checkpoint(increments_after(store.table(CASES), store.table(DEATHS), mark, until))
-    new_mark = _max_date(rows)
+    rows, new_mark, _ = _checkpoint_counted(
+        increments_after(store.table(CASES), store.table(DEATHS), mark, until))
     if new_mark is None:
         return BatchResult(rows, False, mark)
     stored = store.table(DAILY).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
-    fresh = _checkpoint(rows.join(stored, DAY_KEY, "left_anti"))
-    written = store.append(DAILY, fresh)
+    fresh, _, n_fresh = _checkpoint_counted(rows.join(stored, DAY_KEY, "left_anti"))
+    written = store.append(DAILY, fresh, rows=n_fresh)
     store.set_marks({M.TRANSFORM_STAGE: new_mark})
     return BatchResult(rows, written, new_mark)
 

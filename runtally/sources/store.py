@@ -127,10 +127,13 @@ class SeriesStore:
                              f"unexpected {sorted(extra)}")
         return df.select(*[F.col(c).cast(t) for c, t in cols])
 
-    def append(self, table: str, df: DataFrame) -> bool:
-        """Append a batch by column name; an empty batch writes nothing and returns False."""
+    def append(self, table: str, df: DataFrame, rows: int | None = None) -> bool:
+        """Append a batch by column name; an empty batch writes nothing and returns False.
+
+        ``rows``, when the caller already counted the batch, saves the emptiness check.
+        """
         batch = self._conform(table, df)
-        if batch.isEmpty():
+        if rows == 0 or (rows is None and batch.isEmpty()):
             return False
         batch.write.mode("append").saveAsTable(self.name(table))
         return True
