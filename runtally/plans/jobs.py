@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -46,10 +46,9 @@ SEED_WINDOWS = (0, 7, 31, 366)
 class MissingCountries(RuntimeError):
     """Active tracked countries that no accepted feed document carries."""
 
-    def __init__(self, measure: str, countries: list[str], total: int):
+    def __init__(self, measure: str, countries: list[str]):
         self.countries = countries
-        more = f" and {total - len(countries)} more" if total > len(countries) else ""
-        super().__init__(f"{measure} feed lacks tracked countries: {', '.join(countries)}{more}")
+        super().__init__(f"{measure} feed lacks tracked countries: {', '.join(countries)}")
 
 
 @dataclass
@@ -59,7 +58,7 @@ class BatchResult:
     rows: DataFrame
     written: bool
     mark: str | None
-    rejected: list[int] = field(default_factory=list)  # a sample of rejected doc ids
+    rejected: int = 0  # documents newly listed in ``feed_rejects``
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -95,9 +94,9 @@ def feed_rows(decoded: DataFrame, tracked: DataFrame, measure: str) -> DataFrame
     active = tracked.where(F.col("active")).select("country").distinct()
     by_country = FD.countries(decoded).join(active, "country", "left_semi")
     missing = active.join(by_country.select("country").distinct(), "country", "left_anti")
-    names = [r["country"] for r in missing.orderBy("country").take(20)]
+    names = [r["country"] for r in missing.orderBy("country").collect()]
     if names:
-        raise MissingCountries(measure, names, missing.count())
+        raise MissingCountries(measure, names)
     first = F.min_by("total", F.struct("fetched_at", "doc_id"))
     return FD.entries_of(by_country).groupBy(*DAY_KEY).agg(first.alias("total"))
 
@@ -105,13 +104,14 @@ def feed_rows(decoded: DataFrame, tracked: DataFrame, measure: str) -> DataFrame
 def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, measure: str) -> BatchResult:
     """Flatten landed documents of one measure into its raw table, after the stored mark.
 
-    Rejected documents are logged with their doc_id.  Nothing is written and
+    Fails before it writes anything if an active country is missing.  Rejected
+    documents are listed in ``feed_rejects``.  Nothing is written and
     the mark stays when no entry lies after the mark.
     """
     table, column, stage = FEED_TARGETS[measure]
     decoded = _checkpoint(FD.decode(feed_docs.where(F.col("measure") == measure)).drop("body"))
-    rejected = record_rejects(store, decoded)
     rows = feed_rows(decoded, tracked, measure)
+    rejected = record_rejects(store, decoded)
     mark = store.mark(stage)
     after, new_mark, _ = _checkpoint_counted(
         rows.where(F.col("obs_date") > F.lit(mark))
@@ -126,17 +126,17 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
     return BatchResult(fresh, written, new_mark, rejected)
 
 
-def record_rejects(store: SeriesStore, decoded: DataFrame) -> list[int]:
-    """Append newly rejected documents to ``feed_rejects``; return up to 20 of their ids for the log."""
+def record_rejects(store: SeriesStore, decoded: DataFrame) -> int:
+    """Append newly rejected documents to ``feed_rejects``; return how many there are."""
     store.create_table(REJECTS)
     rejects = (decoded.where(~F.col("accepted"))
                .select("doc_id", "measure", "http_status", F.current_timestamp().alias("noted_at"))
                .join(store.table(REJECTS).select("doc_id"), "doc_id", "left_anti"))
-    sample = [r["doc_id"] for r in rejects.select("doc_id").orderBy("doc_id").take(20)]
-    if sample:
-        store.append(REJECTS, rejects)
-        log.warning("rejected feed documents, first ids: %s", sample)
-    return sample
+    rejects = _checkpoint(rejects)
+    count = rejects.count()
+    if store.append(REJECTS, rejects, rows=count):
+        log.warning("%d rejected feed documents are listed in %s", count, REJECTS)
+    return count
 
 
 # --- transform ------------------------------------------------------------------------
@@ -207,8 +207,8 @@ def append_increments(store: SeriesStore, until: str | None = None) -> BatchResu
 
 
 def rebuild_daily(store: SeriesStore) -> DataFrame:
-    """Overwrite the clean table from full history and store its latest date as the mark."""
-    store.overwrite(DAILY, daily_history(store.table(CASES), store.table(DEATHS)))
+    """Replace the clean table from full history, in one switch, and store its latest date as the mark."""
+    store.replace(DAILY, daily_history(store.table(CASES), store.table(DEATHS)))
     table = store.table(DAILY)
     top = _max_date(table)
     if top is not None:

@@ -11,10 +11,10 @@ Writes:
 * ``append`` matches columns by name and skips an empty batch without
   creating a file;
 * ``overwrite`` replaces a table's rows (``INSERT OVERWRITE``);
-* ``replace`` writes a new version folder and then points the table at it,
-  a single catalog change, so readers see either the old or the new rows,
-  never a mix.  It also works when the new rows are computed from the table
-  itself.
+* ``replace`` writes a new version folder, then names it in a single new file
+  under the table's root, so readers see either the old or the new rows,
+  never a mix, and a new session finds the current version without the old
+  catalog.  It also works when the new rows are computed from the table itself.
 """
 
 from __future__ import annotations
@@ -57,8 +57,19 @@ class SeriesStore:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def _versions(self, table: str):
+        """The file system and the folder whose file names list the table's versions in order."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/_versions")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _version_names(self, table: str) -> list[str]:
+        files, path = self._versions(table)
+        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
     def location(self, table: str) -> str:
-        return f"{self.root}/{table}/base"
+        """The folder of the table's current version."""
+        names = self._version_names(table)
+        return f"{self.root}/{table}/{names[-1].split('.', 1)[1] if names else 'base'}"
 
     def create_tables(self, tables=None) -> "SeriesStore":
         """Create the database and every table that does not exist yet; a repeat does nothing."""
@@ -144,8 +155,14 @@ class SeriesStore:
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write the new rows to a fresh version folder, then switch the table to it at once."""
-        target = f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        target = f"{self.root}/{table}/{version}"
         self._conform(table, df).write.mode("errorifexists").parquet(target)
+        files, path = self._versions(table)
+        names = self._version_names(table)
+        number = int(names[-1].split(".", 1)[0]) + 1 if names else 1
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{number:09d}.{version}")
+        files.create(marker, False).close()
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
         self.spark.catalog.refreshTable(self.name(table))
 

@@ -84,6 +84,24 @@ def test_missing_active_country_fails_before_writing(spark, store):
     assert store.mark(M.CASES_STAGE) == "2022-05-31"
 
 
+def test_every_missing_country_is_named_and_nothing_is_written(spark, store):
+    names = [f"Land{i:02d}" for i in range(25)]  # invented
+    bad = spark.createDataFrame([(77, "confirmed", dt.datetime(2022, 6, 4), "u", 500, None)], feeds(spark).schema)
+    with pytest.raises(J.MissingCountries) as failed:
+        J.ingest_feed(store, feeds(spark).unionAll(bad),
+                      tracked(spark, [(n, True, dt.date(2021, 1, 1)) for n in names]), "confirmed")
+    assert failed.value.countries == names and all(n in str(failed.value) for n in names)
+    assert "feed_rejects" not in store.table_names() or store.table("feed_rejects").count() == 0
+
+
+def test_replaced_table_survives_a_new_catalog(spark, store):
+    store.replace(CASES, store.table(CASES).limit(1))
+    store.replace(CASES, store.table(CASES).unionAll(store.table(CASES)).unionAll(store.table(CASES)))
+    store.drop_database()
+    again = SeriesStore(spark, store.root, store.database).create_tables()
+    assert again.table(CASES).count() == 3
+
+
 class StopBeforeMark(SeriesStore):
     """Stands in for a job that stops after writing rows, before storing its mark."""
 

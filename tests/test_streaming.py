@@ -86,7 +86,29 @@ def test_refresh_stream_restart_matches_daily_runs(spark, folders):
     assert streamed.table(CASES).where("country = 'B' AND obs_date = '2022-06-01'").count() == 1
     alerts = rows(streamed.table(S.ALERTS))
     assert alerts == [("2022-06-02", "A", "All", -2, 0)]
-    assert streamed.table(S.EPOCHS).count() == 3
+    # A new checkpoint reads every file again; nothing is lost and nothing comes twice.
+    land(d, landing, 2)
+    S.run_feed_refresh(streamed, landing, cp + "-new", tracked(spark)).awaitTermination()
+    assert rows(streamed.table(DAILY)) == rows(batch.table(DAILY))
+    assert rows(streamed.table(S.ALERTS)) == alerts
+
+
+def test_alerts_survive_a_stop_after_the_mark(spark, folders, monkeypatch):
+    landing, cp = folders
+    d = docs(spark)
+    store = new_store(spark)
+    for day in range(3):
+        land(d, landing, day)
+
+    def stop(store):
+        raise RuntimeError("simulated stop")
+
+    with monkeypatch.context() as m:
+        m.setattr(S, "raise_alerts", stop)
+        with pytest.raises(Exception, match="simulated stop"):
+            S.run_feed_refresh(store, landing, cp, tracked(spark)).awaitTermination()
+    S.run_feed_refresh(store, landing, cp, tracked(spark)).awaitTermination()
+    assert rows(store.table(S.ALERTS)) == [("2022-06-02", "A", "All", -2, 0)]
 
 
 def test_latest_view_is_independent_of_batching(spark, folders):
