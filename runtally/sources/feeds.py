@@ -5,18 +5,16 @@ A feed document is the JSON body of one HTTP response::
     {"<country>": {"All": {"population": n, "dates": {"yyyy-MM-dd": total, ...}},
                    "<region>": {"dates": {...}}, ...}, ...}
 
-Bodies are parsed with declared schemas, never inferred: inference would make
-one field per country and per date.  Each level is read as a map whose values
-are kept as raw JSON text, so a structural check (every country value is an
-object of area objects) can reject a document without failing the job, and
-only the ``dates`` objects are parsed further.
-
-JSON keeps every occurrence of a repeated key while Python-style readers keep
-the last one; a repeated key here also keeps only its last value.  Escaped
-names (``\\u00e9``) decode to the same text as unescaped ones.
-
-All parsing is per row, so it runs where the document was read, with no
-shuffle; scale comes from many documents.
+Each body is parsed once, strictly, into a VARIANT, which keeps the type of every
+value: text that holds JSON stays text and is never taken for an object.  The
+variant is then read as nested maps, so no schema is inferred: inference would
+make one field per country and per date.
+
+A repeated key keeps its last value, as in most JSON readers.  Escaped names
+(``\\u00e9``) decode to the same text as unescaped ones.
+
+All parsing is per row, so it runs where the document was read; scale comes
+from many documents.
 """
 
 from __future__ import annotations
@@ -26,30 +24,27 @@ from pyspark.sql import functions as F
 
 from runtally.functions.dates import is_valid_date
 
-BODY_SCHEMA = "map<string, map<string, string>>"
-OBJECT_SCHEMA = "map<string, string>"
+DOC_SCHEMA = "map<string, map<string, map<string, variant>>>"
 DOC_COLUMNS = ["doc_id", "measure", "fetched_at", "source_url"]
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+VARIANT_LIMIT = 16 * 1024 * 1024
+"""Bytes from which a body may be too large for a VARIANT."""
 
 
-def last_wins(m: Column) -> Column:
-    """The map with each repeated key kept once, holding its last value.
+def parse_strictly(body: Column) -> Column:
+    """The JSON document that ``body`` is as a whole, as nested maps; null when it is none.
 
-    Maps without repeats pass unchanged; otherwise entries are tagged with
-    their position, sorted by (key, position) and only the last of each key
-    survives.  Runs inside the row, O(n log n) in the map's size.
+    The parser stops after the first complete value, so the body is read as the first
+    item of a list that its own hash closes: text after the document breaks the list
+    or hides the hash.  A body beyond the size limit of a VARIANT fails the job
+    where it looks like JSON, instead of being taken for a bad one.
     """
-    keys = F.map_keys(m)
-    tagged = F.transform(F.map_entries(m), lambda e, i: F.struct(e["key"].alias("k"), i.alias("i")))
-    ordered = F.array_sort(tagged)
-    kept = F.filter(ordered, lambda x, j: F.coalesce(F.get(ordered, j + 1)["k"] != x["k"], F.lit(True)))
-    rebuilt = F.map_from_entries(F.transform(
-        kept, lambda x: F.struct(x["k"].alias("key"), F.get(F.map_values(m), x["i"]).alias("value"))))
-    return F.when(m.isNull(), m).when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(rebuilt)
-
-
-def is_object(text: Column) -> Column:
-    """True when JSON text is an object."""
-    return F.from_json(text, OBJECT_SCHEMA).isNotNull()
+    mark = F.xxhash64(body)
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(items, "$[1]", "bigint") == mark
+    too_large = (F.octet_length(body) >= VARIANT_LIMIT) & items.isNull() & F.json_object_keys(body).isNotNull()
+    return (F.when(too_large, F.raise_error(F.lit("a feed document is too large to parse")).cast(DOC_SCHEMA))
+            .when(whole, F.try_variant_get(items, "$[0]", DOC_SCHEMA)))
 
 
 def bloc_of(url: Column | str) -> Column:
@@ -97,32 +92,30 @@ def decode(feed_docs: DataFrame) -> DataFrame:
 
     A response is accepted when its status is 200 and its body is a JSON object
     whose every value is an object whose every value is an object.  ``doc``
-    holds country -> area -> raw area JSON, repeated keys resolved.
+    holds country -> area -> the area's members.
     """
-    feed_docs = spread(feed_docs)
-    parsed = F.from_json("body", BODY_SCHEMA)
-    well_formed = F.forall(F.map_values(F.col("_p")), lambda areas: areas.isNotNull() & F.forall(
-        F.map_values(areas), lambda a: a.isNotNull() & is_object(a)))
-    ok = (F.col("http_status") == 200) & F.col("_p").isNotNull() & well_formed
-    return (feed_docs
-            .withColumn("_p", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), parsed))
-            .withColumn("accepted", F.coalesce(ok, F.lit(False)))
-            .withColumn("doc", F.when(F.col("accepted"), F.transform_values(
-                last_wins(F.col("_p")), lambda _, areas: last_wins(areas))))
-            .drop("_p"))
+    conf = feed_docs.sparkSession.conf
+    before = conf.get(REPEATED_KEYS)
+    conf.set(REPEATED_KEYS, "true")  # read while the expression is built
+    try:
+        parsed = spread(feed_docs).withColumn("doc", F.when(F.col("http_status") == 200, parse_strictly(F.col("body"))))
+    finally:
+        conf.set(REPEATED_KEYS, before)
+    well_formed = F.forall(F.map_values("doc"), lambda areas: areas.isNotNull() & F.forall(
+        F.map_values(areas), lambda area: area.isNotNull()))
+    return (parsed.withColumn("accepted", F.coalesce(well_formed, F.lit(False)))
+            .withColumn("doc", F.when(F.col("accepted"), F.col("doc"))))
 
 
 def countries(decoded: DataFrame) -> DataFrame:
-    """One row per accepted document and country, with the country's areas as raw JSON."""
+    """One row per accepted document and country, with the country's areas."""
     return (decoded.where(F.col("accepted"))
             .select(*DOC_COLUMNS, F.explode("doc").alias("country", "areas")))
 
 
 def areas_of(by_country: DataFrame) -> DataFrame:
     """One row per document, country and area, with the area's members."""
-    by_area = by_country.select(*DOC_COLUMNS, "country", F.explode("areas").alias("region", "area_json"))
-    return by_area.select(*DOC_COLUMNS, "country", "region",
-                          last_wins(F.from_json("area_json", OBJECT_SCHEMA)).alias("area"))
+    return by_country.select(*DOC_COLUMNS, "country", F.explode("areas").alias("region", "area"))
 
 
 def areas(decoded: DataFrame) -> DataFrame:
@@ -131,8 +124,8 @@ def areas(decoded: DataFrame) -> DataFrame:
 
 
 def dates_of(area: Column) -> Column:
-    """The area's ``dates`` object as a map of raw values; null when missing or not an object."""
-    return last_wins(F.from_json(area["dates"], OBJECT_SCHEMA))
+    """The area's ``dates`` object as a map of its values' text; null when missing or not an object."""
+    return F.try_variant_get(area["dates"], "$", "map<string, string>")
 
 
 def whole_number(text: Column) -> Column:
@@ -144,22 +137,13 @@ def whole_number(text: Column) -> Column:
 
 
 def document_counts(decoded: DataFrame) -> DataFrame:
-    """Per response: accepted, distinct countries and date entries of all areas.
-
-    Entry counts come from exploding areas, summed per document; a
-    document's areas are exploded in the task that read it, so the partial
-    sums leave each task as one row per document.
-    """
-    per_area = (areas(decoded).select("doc_id", F.coalesce(F.size(dates_of(F.col("area"))), F.lit(0))
-                                      .alias("n"))
-                .where(F.col("n") > 0)
-                .groupBy("doc_id").agg(F.sum("n").alias("n_entries")))
-    docs = decoded.select("doc_id", "measure", "accepted",
-                          F.when(F.col("accepted"), F.size(F.map_keys("doc"))).alias("n_countries"))
-    return (docs.join(per_area, "doc_id", "left")
-            .select("doc_id", "measure", "accepted", F.col("n_countries").cast("int").alias("n_countries"),
-                    F.when(F.col("accepted"), F.coalesce("n_entries", F.lit(0)).cast("bigint"))
-                    .alias("n_entries")))
+    """Per response: accepted, distinct countries and date entries of all areas, counted inside the row."""
+    sizes = F.transform(F.flatten(F.transform(F.map_values("doc"), F.map_values)),
+                        lambda area: F.coalesce(F.size(F.map_keys(dates_of(area))), F.lit(0)))
+    entries = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, n: total + F.greatest(n, F.lit(0)))
+    return decoded.select("doc_id", "measure", "accepted",
+                          F.when(F.col("accepted"), F.size(F.map_keys("doc"))).alias("n_countries"),
+                          F.when(F.col("accepted"), entries).alias("n_entries"))
 
 
 def entries(decoded: DataFrame) -> DataFrame:
@@ -185,7 +169,7 @@ def entries_of(by_country: DataFrame) -> DataFrame:
 def populations(decoded: DataFrame) -> DataFrame:
     """Each country's population from its newest accepted document that has a positive one."""
     a = areas(decoded).where(F.col("region") == "All")
-    pop = whole_number(F.col("area")["population"])
+    pop = whole_number(F.try_variant_get(F.col("area")["population"], "$", "string"))
     newest = F.max_by("population", F.struct("fetched_at", "doc_id"))
     return (a.select("country", "fetched_at", "doc_id", pop.alias("population"))
             .where(F.col("population") > 0)

@@ -31,6 +31,14 @@ ODD_BODIES = [
     (10, "confirmed", 200, "[1, 2]"),
     (11, "confirmed", 200, "{}"),
     (12, "confirmed", 200, '{"Bé": {"All": {"dates": {"2022-06-05": 7}}, "All": {"dates": {"2022-06-06": 8}}}}'),
+    (13, "deaths", 200, '{"A": {"All": {"dates": {"2022-06-01": 1}}}} trailing'),
+    (14, "deaths", 200, "{'A': {'All': {'dates': {'2022-06-01': 1}}}}"),
+    (15, "deaths", 200, '{"A": {"All": "{}"}}'),
+    (16, "deaths", 200, '{"A": {"All": {"dates": "{\\"2022-06-01\\": 1}"}}}'),
+    (17, "deaths", 200, '{"A": {}}] {"B": {}}'),
+    (18, "deaths", 200, '{"A": {}}, {"B": {}}'),
+    (19, "deaths", 200, '{"A": null}'),
+    (20, "deaths", 200, ""),
 ]
 
 
@@ -76,6 +84,16 @@ def test_decode_and_flatten_match_python(spark, folder):
     assert flat == _sorted(ref.entries(raw))
 
 
+def test_a_repeated_key_costs_no_more_than_another(spark):
+    # A made-up document of 20,000 dates, the first one repeated at the end.
+    days = [(dt.date(1970, 1, 1) + dt.timedelta(days=i)).isoformat() for i in range(20_000)]
+    dates = ", ".join(f'"{day}": {i}' for i, day in enumerate([*days, days[0]]))
+    docs = spark.createDataFrame([(1, "confirmed", T0, "u", 200, f'{{"A": {{"All": {{"dates": {{{dates}}}}}}}}}')],
+                                 FEED_DOC_SCHEMA)
+    found = {r["obs_date"]: r["total"] for r in FD.entries(FD.decode(docs)).select("obs_date", "total").collect()}
+    assert len(found) == 20_000 and found[days[0]] == 20_000
+
+
 def test_missing_tracked_countries(spark, odd_docs):
     tracked = spark.createDataFrame(
         [("A", True), ("Bé", False), ("Bé", True), ("Zed", False), ("Zed", False), ("A ", True)],
