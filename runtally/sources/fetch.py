@@ -26,14 +26,14 @@ def _fetcher(timeout: float, fail: bool):
     pandas, so executors can run it without the package installed.
     """
     def run(batches):
+        import http.client
         import urllib.error
         import urllib.request
 
         import pandas as pd
 
         for pdf in batches:
-            fetched, status, body, error = [], [], [], []
-            for url in pdf["source_url"]:
+            for request_id, measure, url in pdf.itertuples(index=False):
                 code, text, err = None, None, None
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp:
@@ -42,17 +42,14 @@ def _fetcher(timeout: float, fail: bool):
                 except urllib.error.HTTPError as e:
                     code, err = e.code, str(e)
                     text = e.read().decode("utf-8", "replace") or None
-                except (urllib.error.URLError, OSError, ValueError) as e:
-                    err = str(e)
-                if fail and (code is None or code >= 400):
+                except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as e:
+                    code, err = 0, str(e)
+                if fail and not 200 <= code < 400:
                     raise RuntimeError(f"fetch failed for {url}: {err or code}")
-                fetched.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-                status.append(code)
-                body.append(text)
-                error.append(err)
-            yield pdf.assign(fetched_at=fetched, http_status=pd.array(status, dtype="Int32"),
-                             body=body, error=error)[
-                ["request_id", "measure", "source_url", "fetched_at", "http_status", "body", "error"]]
+                yield pd.DataFrame({  # one response at a time, however large they are
+                    "request_id": [request_id], "measure": [measure], "source_url": [url],
+                    "fetched_at": [pd.Timestamp(dt.datetime.now(dt.timezone.utc))],
+                    "http_status": [code], "body": [text], "error": [err]})
     return run
 
 
@@ -60,22 +57,28 @@ def fetch(urls: DataFrame, tasks: int | None = None, timeout: float = 60.0,
           on_error: str = "record") -> DataFrame:
     """Fetch every URL of ``urls`` (request_id, measure, source_url) on the executors.
 
-    ``on_error="record"`` keeps failed requests as rows with their status and
-    error text; ``"fail"`` makes the job fail on the first HTTP error.
+    ``tasks`` requests run at a time, by default as many as the cluster has cores.
+    ``on_error="record"`` keeps failed requests as rows with their status, 0
+    where no usable response came, and error text; ``"fail"`` makes the job
+    fail on the first of them.
     """
-    spread = urls.repartition(tasks, "request_id") if tasks else urls.repartition("request_id")
-    return spread.select("request_id", "measure", "source_url").mapInPandas(
-        _fetcher(timeout, on_error == "fail"), FETCHED_SCHEMA)
+    tasks = tasks or max(2, urls.sparkSession.sparkContext.defaultParallelism)
+    return (urls.select("request_id", "measure", "source_url").repartition(tasks, "request_id", "source_url")
+            .mapInPandas(_fetcher(timeout, on_error == "fail"), FETCHED_SCHEMA))
 
 
-def land(fetched: DataFrame, landed: DataFrame | None, path: str) -> DataFrame:
-    """Append fetched responses not landed before (by request id) to a Parquet folder.
+def land(urls: DataFrame, path: str, landed: DataFrame | None = None, **options) -> DataFrame:
+    """Fetch the requests that ``landed`` doesn't hold yet and append them to a Parquet folder.
 
-    Returns the landed responses in the feed-document layout; parsing reads
+    ``landed`` is an earlier result of this function; ``options`` are those of ``fetch``.
+    Failed requests are landed as well; to try one again, give it a new id.  Returns all
+    landed responses in the feed-document layout, with ``error``; parsing reads
     these, never the network again.
     """
-    batch = fetched if landed is None else fetched.join(landed.select("request_id"), "request_id", "left_anti")
-    batch.write.mode("append").parquet(path)
-    return (fetched.sparkSession.read.parquet(path)
+    new = urls.dropDuplicates(["request_id"])
+    if landed is not None:
+        new = new.join(landed.select(F.col("doc_id").alias("request_id")), "request_id", "left_anti")
+    fetch(new, **options).write.mode("append").parquet(path)
+    return (urls.sparkSession.read.parquet(path)
             .select(F.col("request_id").alias("doc_id"), "measure", "fetched_at", "source_url",
-                    "http_status", "body"))
+                    "http_status", "body", "error"))
