@@ -4,12 +4,11 @@ Both models are fitted per series with built-in aggregate and window
 functions, so they run inside Spark's generated code with no Python workers.
 
 Forecast.  Daily case increments are modelled per national series as a
-weekday profile on top of a linear trend, fitted on the series' last
-``history_days`` calendar days:
+weekday profile on top of a linear trend, fitted on all of the series' history.
+A day counts half as much as one ``half_life`` days later, so recent weeks lead:
 
-* the trend is an ordinary least-squares line over day numbers
-  (``regr_slope`` / ``regr_intercept``);
-* the weekday profile is the mean residual per weekday;
+* the trend is a weighted least-squares line over day numbers;
+* the weekday profile is the weighted mean residual per weekday;
 * the forecast for each of the seven days after the series' last reported
   day is trend plus profile, floored at zero (cases do not fall).
 
@@ -17,8 +16,8 @@ Anomaly score.  Each increment is compared with a robust baseline of the
 same series: the median of its trailing ``window`` reported rows and their
 median absolute deviation.  The score is ``|x - median| / (1.4826 * MAD)``
 (about a z-score for normal noise); a score above ``threshold`` flags a
-likely reporting error.  Trailing rows exclude the current one, so a spike
-cannot hide itself.
+likely reporting error.  The baseline excludes the current row, so a spike
+cannot hide itself.  At the start of a series the rows that follow help out.
 """
 
 from __future__ import annotations
@@ -29,64 +28,69 @@ from pyspark.sql import functions as F
 from runtally.functions.dates import day_number
 from runtally.operators.series import CASES_DAILY, DEATHS_DAILY, SERIES
 
-HISTORY_DAYS = 56
+HALF_LIFE = 14.0
 HORIZON = 7
 MAD_SCALE = 1.4826
 
 
-def forecast_next_week(daily: DataFrame, history_days: int = HISTORY_DAYS,
-                       horizon: int = HORIZON) -> DataFrame:
-    """Seven-day forecast of daily cases after each national series' last day."""
-    national = daily.where(F.col("region") == "All").select(
-        "country", day_number("obs_date").alias("d"), F.col(CASES_DAILY).cast("double").alias("y"))
-    last = national.groupBy("country").agg(F.max("d").alias("last_d"))
-    recent = national.join(last, "country").where(F.col("d") > F.col("last_d") - history_days)
-    trend = recent.groupBy("country").agg(
-        F.regr_slope("y", "d").alias("slope"), F.regr_intercept("y", "d").alias("icpt"),
-        F.avg("y").alias("mean_y"), F.count(F.lit(1)).alias("n_fit"), F.max("last_d").alias("last_d"))
-    fitted = F.coalesce(F.col("icpt") + F.col("slope") * F.col("d"), F.col("mean_y"))
-    profile = (recent.join(trend.select("country", "slope", "icpt", "mean_y"), "country")
-               .select("country", F.dayofweek(F.date_from_unix_date("d")).alias("dow"),
-                       (F.col("y") - fitted).alias("resid"))
-               .groupBy("country", "dow").agg(F.avg("resid").alias("season")))
-    ahead = trend.select("country", "slope", "icpt", "mean_y", "n_fit", "last_d",
-                         F.explode(F.sequence(F.col("last_d") + 1, F.col("last_d") + horizon)).alias("d"))
-    fc = (ahead.withColumn("dow", F.dayofweek(F.date_from_unix_date("d")))
-          .join(profile, ["country", "dow"], "left")
-          .select("country",
-                  F.date_format(F.date_from_unix_date("d"), "yyyy-MM-dd").alias("forecast_date"),
-                  (F.col("d") - F.col("last_d")).cast("int").alias("days_ahead"),
-                  F.greatest(F.lit(0.0), fitted + F.coalesce("season", F.lit(0.0))).alias("forecast_cases"),
-                  F.col("n_fit").alias("history_rows")))
-    return fc
+def forecast_next_week(daily: DataFrame, half_life: float = HALF_LIFE, horizon: int = HORIZON) -> DataFrame:
+    """Seven-day forecast of daily cases after each national series' last day.
+
+    Weighted sums per weekday are all that the fit needs.  Every step keeps the
+    series as its key, so the rows stay where the daily increments were made.
+    """
+    day = day_number("obs_date")
+    last = F.max(day).over(Window.partitionBy(*SERIES))
+    rows = (daily.where(F.col("region") == "All")
+            .select(*SERIES, last.alias("last"), (day - last).cast("double").alias("t"),
+                    F.dayofweek(F.date_from_unix_date(day)).alias("weekday"), F.col(CASES_DAILY).cast("double").alias("y"))
+            .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life)))
+    by_weekday = rows.groupBy(*SERIES, "weekday").agg(
+        F.max("last").alias("last"), F.count("*").alias("n"), F.sum("w").alias("w"),
+        F.sum(F.col("w") * F.col("t")).alias("t"), F.sum(F.col("w") * F.col("y")).alias("y"),
+        F.sum(F.col("w") * F.col("t") * F.col("t")).alias("tt"), F.sum(F.col("w") * F.col("t") * F.col("y")).alias("ty"))
+    means = F.struct("weekday", F.struct(F.try_divide("t", "w").alias("t"), F.try_divide("y", "w").alias("y")))
+    fitted = (by_weekday.groupBy(*SERIES)
+              .agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.map_from_entries(F.collect_list(means)).alias("means"),
+                   *[F.sum(c).alias(c) for c in ("w", "t", "y", "tt", "ty")])
+              .withColumn("slope", F.coalesce(F.try_divide(F.col("w") * F.col("ty") - F.col("t") * F.col("y"),
+                                                           F.col("w") * F.col("tt") - F.col("t") * F.col("t")), F.lit(0.0)))
+              .withColumn("level", (F.col("y") - F.col("slope") * F.col("t")) / F.col("w")))
+    date = F.date_from_unix_date(F.col("last") + F.col("ahead"))
+    ahead = (fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("own", F.try_element_at("means", F.dayofweek(date))))
+    season = F.col("own.y") - F.col("level") - F.col("slope") * F.col("own.t")
+    trend = F.col("level") + F.col("slope") * F.col("ahead")
+    return ahead.select("country", F.date_format(date, "yyyy-MM-dd").alias("forecast_date"),
+                        F.col("ahead").alias("days_ahead"),
+                        F.greatest(F.lit(0.0), trend + F.coalesce(season, F.lit(0.0))).alias("forecast_cases"),
+                        F.col("n").alias("history_rows"))
 
 
 def anomaly_scores(daily: DataFrame, window: int = 28, threshold: float = 5.0,
                    min_history: int = 7) -> DataFrame:
     """Robust anomaly score of every daily case and death increment against its series.
 
-    Rows with fewer than ``min_history`` earlier rows in the window get no score.
+    Rows with fewer than ``min_history`` earlier rows are also compared with as many
+    that follow.  The only row of a series has nothing to differ from and scores 0.
     """
-    w = Window.partitionBy(*SERIES).orderBy("obs_date").rowsBetween(-window, -1)
-    med_c = F.percentile_approx(CASES_DAILY, 0.5, 1000).over(w)
-    med_d = F.percentile_approx(DEATHS_DAILY, 0.5, 1000).over(w)
-    base = daily.select("obs_date", *SERIES, CASES_DAILY, DEATHS_DAILY,
-                        med_c.alias("med_c"), med_d.alias("med_d"),
-                        F.collect_list(CASES_DAILY).over(w).alias("hist_c"),
-                        F.collect_list(DEATHS_DAILY).over(w).alias("hist_d"))
-
-    def mad(hist: str, med: str):
-        devs = F.transform(F.col(hist), lambda x: F.abs(x - F.col(med)))
-        ordered = F.array_sort(devs)
-        n = F.size(ordered)
-        return F.when(n > 0, F.get(ordered, ((n - 1) / 2).cast("int")))
-
-    def score(x: str, med: str, hist: str):
-        spread = F.greatest(mad(hist, med) * F.lit(MAD_SCALE), F.lit(1.0))
-        return F.when(F.size(F.col(hist)) >= min_history, F.abs(F.col(x) - F.col(med)) / spread)
-
-    scored = base.select("obs_date", *SERIES, CASES_DAILY, DEATHS_DAILY,
-                         score(CASES_DAILY, "med_c", "hist_c").alias("cases_score"),
-                         score(DEATHS_DAILY, "med_d", "hist_d").alias("deaths_score"))
-    return scored.withColumn("flagged", F.coalesce(
-        F.greatest("cases_score", "deaths_score") > F.lit(threshold), F.lit(False)))
+    order = Window.partitionBy(*SERIES).orderBy("obs_date")
+    both = F.struct(CASES_DAILY, DEATHS_DAILY)
+    columns = ["obs_date", *SERIES, CASES_DAILY, DEATHS_DAILY]
+    listed = daily.select(*columns, F.collect_list(both).over(order.rowsBetween(-window, -1)).alias("before"),
+                          F.collect_list(both).over(order.rowsBetween(1, min_history)).alias("after"))
+    near = F.when(F.size("before") >= min_history, F.col("before")).otherwise(F.concat("before", "after"))
+
+    def median(of):
+        return F.get(F.array_sort(F.transform("near", of)), F.floor((F.size("near") - 1) / 2).cast("int"))
+
+    def score(x: str, middle: str):
+        spread = F.greatest(median(lambda row: F.abs(row[x] - F.col(middle))) * MAD_SCALE, F.lit(1.0))
+        return F.coalesce(F.abs(F.col(x) - F.col(middle)) / spread, F.lit(0.0))
+
+    middles = listed.select(*columns, near.alias("near")).select(
+        *columns, "near", median(lambda row: row[CASES_DAILY]).alias("mid_cases"),
+        median(lambda row: row[DEATHS_DAILY]).alias("mid_deaths"))
+    scored = middles.select(*columns, score(CASES_DAILY, "mid_cases").alias("cases_score"),
+                            score(DEATHS_DAILY, "mid_deaths").alias("deaths_score"))
+    return scored.withColumn("flagged", F.greatest("cases_score", "deaths_score") > threshold)

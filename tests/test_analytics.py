@@ -92,3 +92,26 @@ def test_anomaly_scores_flag_injected_spikes(spark):
     spike_days = {rows[i][0] for i in spikes}
     assert spike_days <= flagged
     assert len(flagged - spike_days) <= 3
+
+
+def test_every_increment_is_scored(spark):
+    # Made-up series of one, three and forty days.
+    data = [(f"2021-01-{d + 1:02d}" if d < 31 else f"2021-02-{d - 30:02d}", name, "All", 10 + d % 3, 1)
+            for name, days in (("A", 1), ("B", 3), ("C", 40)) for d in range(days)]
+    data[3] = (*data[3][:3], 9000, 1)  # the last of B's three days
+    df = spark.createDataFrame(data, "obs_date string, country string, region string, "
+                                     "number_of_cases_daily long, number_of_deaths_daily long")
+    got = model.anomaly_scores(df).collect()
+    assert len(got) == 44 and all(r["cases_score"] is not None and r["deaths_score"] is not None for r in got)
+    assert [(r["country"], r["obs_date"]) for r in got if r["flagged"]] == [("B", "2021-01-03")]
+
+
+def test_forecast_learns_from_days_long_past(spark):
+    # A made-up series that reported for a month, fell silent for a year and then gave two days.
+    days = [dt.date(2020, 3, 2) + dt.timedelta(days=i) for i in range(28)] + [dt.date(2021, 4, 5), dt.date(2021, 4, 6)]
+    df = spark.createDataFrame([(d.isoformat(), "A", "All", 100, 0) for d in days],
+                               "obs_date string, country string, region string, "
+                               "number_of_cases_daily long, number_of_deaths_daily long")
+    got = model.forecast_next_week(df).orderBy("days_ahead").collect()
+    assert [r["days_ahead"] for r in got] == list(range(1, 8)) and got[0]["forecast_date"] == "2021-04-07"
+    assert all(r["history_rows"] == 30 and abs(r["forecast_cases"] - 100) < 1e-3 for r in got)
