@@ -13,6 +13,7 @@ import binascii
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![\w-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*", re.ASCII)
 # A base64 run may be broken into lines, as in PEM; keys start with a DER sequence, "openssh-key-v1" or a length.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:MI[A-P]|MC[0-9A-Za-z]|MH|MF|b3BlbnNzaC|AAAA)[A-Za-z0-9+/]{28,}"
-                     r"(?:\r?\n[A-Za-z0-9+/]{16,}){0,400}(?:\r?\n[A-Za-z0-9+/]{1,15})?={0,2}")
+_BREAK = re.compile(r"\r?\n")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:MI[A-P]|MC[0-9A-Za-z]|MH|MF|b3BlbnNzaC|AAAA(?!A))[A-Za-z0-9+/]{28,}"
+                     rf"(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]{{16,}}){{0,400}}"
+                     rf"(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]{{1,15}})?={{0,2}}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
+_SSH_PRIVATE = b"openssh-key-v1\0"
+_SSH_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$")
 
 
 def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -71,9 +76,8 @@ def _is_der_key(data: bytes) -> bool:
 
 def _is_ssh_key(data: bytes) -> bool:
     """An OpenSSH private key, or a public one: length-prefixed fields that fill the data, first the key type."""
-    magic = b"openssh-key-v1\0"
-    private = data.startswith(magic)
-    at, fields = len(magic) * private, []
+    private = data.startswith(_SSH_PRIVATE)
+    at, fields = len(_SSH_PRIVATE) * private, []
     while at + 4 <= len(data) and not (private and len(fields) == 3):
         size = int.from_bytes(data[at:at + 4], "big")
         if at + 4 + size > len(data):
@@ -82,13 +86,65 @@ def _is_ssh_key(data: bytes) -> bool:
         at += 4 + size
     if private:
         return len(fields) == 3 and data[at:at + 3] == b"\0\0\0"
-    return at == len(data) and len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
+    return at == len(data) and len(fields) >= 2 and _SSH_TYPE.match(fields[0]) is not None
 
 
 def _is_key(data: bytes) -> bool:
     return _is_der_key(data) or _is_ssh_key(data)
 
 
+def _key_sizes(data: bytes) -> list[int]:
+    """Where a key at the start of ``data`` may end by the lengths it holds, the farthest first."""
+    if data[0] == 0x30:
+        more = max(data[1] - 128, 0)
+        return [2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])]
+    private = data.startswith(_SSH_PRIVATE)
+    at, ends = len(_SSH_PRIVATE) * private, []
+    while at + 4 <= len(data):
+        size = int.from_bytes(data[at:at + 4], "big")
+        field = data[at + 4:at + 4 + size]
+        # A public key starts with its type; where another type follows, so does another key.
+        if len(field) < size or not private and bool(ends) == bool(_SSH_TYPE.match(field)):
+            break
+        at += 4 + size
+        ends.append(at)
+        if private and len(ends) == 3:
+            at += 4  # the number of keys, always one: its public part and its private part follow
+    return ends[4:5] if private else ends[:0:-1]
+
+
+def _key_end(run: str) -> int:
+    """Where the key at the start of a base64 run ends, 0 if there is none.
+
+    The run may go on with lines that are not the key's, such as the first word of
+    the text below it, so a key ends with a line, at a length that its own fields give.
+    """
+    ends, chars, start = {}, 0, 0
+    for found in _BREAK.finditer(run):
+        chars += found.start() - start
+        ends[chars], start = found.start(), found.end()
+    bare = _BREAK.sub("", run).rstrip("=")
+    ends[len(bare)] = len(run)
+    data = base64.b64decode(bare + "A" * (-len(bare) % 4))
+    for size in _key_sizes(data):
+        end = ends.get(-(-size * 4 // 3))
+        if end and _is_key(data[:size]):
+            return end
+    # An OpenSSH private key that was cut short is still reported.
+    return len(run) if data.startswith(_SSH_PRIVATE) and _is_ssh_key(data) else 0
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each key in base64; lines that a run holds besides a key are searched again."""
+    at = 0
+    while run := _BASE64.search(text, at):
+        end = _key_end(run[0])
+        if end:
+            yield run.start(), run.start() + end
+        first = _BREAK.search(run[0])
+        at = run.start() + (end or (first.start() if first else len(run[0])))
+
+
 def _decoded(text: str) -> bytes:
     """Base64, standard or URL-safe, padded or not; empty if it can't be decoded."""
     bare = re.sub(r"[\r\n=]", "", text).translate({45: "+", 95: "/"})
@@ -113,7 +169,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    spans += [(m.start(), 3, m.end()) for m in _BASE64.finditer(text) if _is_key(_decoded(m[0]))]
+    spans += [(start, 3, end) for start, end in _base64_keys(text)]
     spans += [(m.start(), 3, m.end()) for m in _HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and _is_der_key(bytes.fromhex(m[0]))]
     spans += [(m.start(), 4, m.end()) for m in _TOKEN.finditer(text) if _is_signed_token(m[0])]

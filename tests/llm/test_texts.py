@@ -127,6 +127,30 @@ def test_secrets_need_the_right_structure():
     assert not secrets.find_secrets("eyJhbGciOiJIUzI1NiJ9.bm90IGpzb24.x")
 
 
+def ssh_fields(*parts):
+    return b"".join(len(p).to_bytes(4, "big") + p for p in parts)
+
+
+def found_keys(text):
+    return [text[a:b] for a, k, b in secrets.find_secrets(text) if k == "key"]
+
+
+def test_keys_end_before_the_next_line_of_text():
+    # Invented keys: right encodings around meaningless numbers.
+    ed25519 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, bytes(range(32)))))
+    rsa = der(0x30, der(2, b"\0"), *[der(2, bytes(range(1, 60)))] * 8)
+    public = ssh_fields(b"ssh-ed25519", bytes(range(32)))
+    private = b"openssh-key-v1\0" + ssh_fields(b"none", b"none", b"") + b"\0\0\0\1" + ssh_fields(public, bytes(136))
+    assert len(ed25519) == 48 and len(public) == 51
+    for data in (ed25519, rsa, public, private):
+        for text in (base64.b64encode(data).decode(), base64.encodebytes(data).decode().strip()):
+            for key in {text, text.rstrip("=")}:
+                for after in ("word and more", "internationalization is long", "x", "ssh-ed25519 is a type"):
+                    assert found_keys(f"see {key}\n{after}") == [key], (key, after)
+                assert found_keys(f"{key}\n{key}\r\n{key}\n") == [key] * 3
+                assert found_keys(f"MCandidate{'x' * 30}\n{key}\nword") == [key]
+
+
 def test_patterns_follow_the_base_rules():
     text = 'password: token: abcdefg ſecret=abcdef Api_Key = "a/b+c=12" AKIA' + "A" * 15 + " AKIA" + "B" * 16 + " " + "ab" * 12
     spans = secrets.find_secrets(text)
