@@ -151,6 +151,15 @@ def test_keys_end_before_the_next_line_of_text():
                 assert found_keys(f"MCandidate{'x' * 30}\n{key}\nword") == [key]
 
 
+def test_keys_with_written_out_line_ends():
+    # An invented key: the right encoding around meaningless numbers.
+    lines = base64.encodebytes(der(0x30, der(2, b"\0"), *[der(2, bytes(range(1, 60)))] * 8)).decode().split()
+    for end in ("\\n", "\\r\\n", "\\\\n", '\\n" +\n    "', "\\n'\n'"):
+        key = end.join(lines)
+        for after in (f"{end}-----END RSA PRIVATE KEY-----{end}", f"{end}word", '"'):
+            assert found_keys(f'{{"private": "-----BEGIN RSA PRIVATE KEY-----{end}{key}{after}') == [key], (end, after)
+
+
 def test_patterns_follow_the_base_rules():
     text = 'password: token: abcdefg ſecret=abcdef Api_Key = "a/b+c=12" AKIA' + "A" * 15 + " AKIA" + "B" * 16 + " " + "ab" * 12
     spans = secrets.find_secrets(text)
