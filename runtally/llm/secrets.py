@@ -30,7 +30,7 @@ _TOKEN = re.compile(r"(?<![\w-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]
 # A base64 run may be broken into lines, as in PEM; keys start with a DER sequence, "openssh-key-v1" or a length.
 # In JSON and source code line ends are written out, and each line may be a string of its own.
 _BREAK = re.compile(r"""\r?\n|(?:\\+r)?\\+n(?:["'][\s+.]*["'])?""")
-_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:MI[A-P]|MC[0-9A-Za-z]|MH|MF|b3BlbnNzaC|AAAA(?!A))[A-Za-z0-9+/]{28,}"
+_BASE64 = re.compile(r"(?=[AMb])(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[C-H]|MI[A-P]|b3BlbnNzaC|AAAA(?!A))[A-Za-z0-9+/]{28,}"
                      rf"(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]{{16,}}){{0,400}}"
                      rf"(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]{{1,15}})?={{0,2}}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")

@@ -160,6 +160,20 @@ def test_keys_with_written_out_line_ends():
             assert found_keys(f'{{"private": "-----BEGIN RSA PRIVATE KEY-----{end}{key}{after}') == [key], (end, after)
 
 
+def test_short_keys_of_every_length():
+    # Invented P-256 keys without their public part, and others of each length that one length byte can give.
+    names = der(0x30, der(6, bytes.fromhex("2a8648ce3d0201")), der(6, bytes.fromhex("2a8648ce3d030107")))
+    sec1 = der(0x30, der(2, b"\1"), der(4, bytes(range(32))), der(0xA0, der(6, bytes.fromhex("2a8648ce3d030107"))))
+    pkcs8 = der(0x30, der(2, b"\0"), names, der(4, der(0x30, der(2, b"\1"), der(4, bytes(range(32))))))
+    others = [der(0x30, der(2, b"\1"), der(4, bytes(range(n)))) for n in range(27, 123)]
+    openings = set()
+    for data in (sec1, pkcs8, *others):
+        key = base64.b64encode(data).decode()
+        openings.add(key[:2])
+        assert found_keys(f"see {key} there") == [key]
+    assert openings == {"MC", "MD", "ME", "MF", "MG", "MH"}
+
+
 def test_patterns_follow_the_base_rules():
     text = 'password: token: abcdefg ſecret=abcdef Api_Key = "a/b+c=12" AKIA' + "A" * 15 + " AKIA" + "B" * 16 + " " + "ab" * 12
     spans = secrets.find_secrets(text)
