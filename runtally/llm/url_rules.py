@@ -22,11 +22,44 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return lower_ascii(F.regexp_extract(rest, r"^[^/?#]*", 0)), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.when(F.contains(path, F.lit("/.")), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
+def resolved(link: Column, base: Column) -> Column:
+    """The absolute URL that ``link`` names on a page at ``base``; null for a relative one if ``base`` has no host."""
+    site = F.nullif(F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*", 0), F.lit(""))
+    at = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(at, r"^.*/", 0), F.lit("")), F.lit("/"))
+    path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"^[^?#]*(.*)", 1)
+    return (F.when(F.rlike(link, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), link)
+            .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(site, r"^[^:]*:", 0), link))
+            .when(F.startswith(link, F.lit("/")), F.concat(site, _without_dots(path), rest))
+            .when(F.startswith(link, F.lit("?")), F.concat(site, at, rest))
+            .when(F.startswith(link, F.lit("#")), F.concat(site, F.regexp_extract(
+                base, r"^[^:/?#]+://[^/?#]*([^#]*)", 1), rest))
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest)))
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """``src``, ``dst``: a page's URL and the one its HTML names as canonical."""
+    """``src``, ``dst``: a page's URL and the absolute one that its HTML names as canonical.
+
+    Relative links start from the page's URL, or from the base that its HTML sets.
+    """
     tag = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     to = F.regexp_extract(tag, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
-    return pages.select(F.col("url").alias("src"), to.alias("dst")).where(F.col("dst") != "")
+    base = F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
+    named = pages.select("url", "html", to.alias("link")).where(F.col("link") != "").select("url", "link", base.alias("base"))
+    start = F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("base"), F.col("url")))
+    # Unfolded rather than filtered: a filter would move down and repeat every search of the HTML.
+    known = F.array_compact(F.array(resolved(F.col("link"), F.col("start"))))
+    return (named.select("url", "link", start.alias("start"))
+            .select(F.col("url").alias("src"), F.explode(known).alias("dst")))
 
 
 def ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
