@@ -5,6 +5,7 @@ grid of cells, and every vector is filed in its nearest. To find its neighbours
 vector visits cells from the nearest outwards, in the order of summed distances to
 the codewords. How many it must visit is measured: partners made at exactly the
 wanted cosine must be found at the target recall, so closer ones are found more often.
+Vectors of different lengths are never compared: each length has an index of its own.
 Cells are compared in blocks of bounded size, and a pair of blocks returns link
 counts and a forest of its links, never all pairs.
 """
@@ -70,19 +71,19 @@ class MultiIndex:
         return np.take_along_axis(first[:, i] * len(self.books[1]) + second[:, j], order, 1)
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """A list column as unit vectors in double precision."""
-    found = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+def _matrix(column: pa.Array) -> np.ndarray:
+    """A column of one or more lists of equal length as unit vectors in double precision."""
+    found = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     found /= np.abs(found).max(axis=1, initial=1e-300)[:, None]
     return found / np.linalg.norm(found, axis=1)[:, None]
 
 
-def _compare(base: pa.StructArray, query: pa.StructArray, width: int, cosine: float) -> pa.RecordBatch:
+def _compare(base: pa.StructArray, query: pa.StructArray, cosine: float) -> pa.RecordBatch:
     """Per vector with links between the blocks: how many, and the first vector of its group."""
     ids = [x.field("row").to_numpy() for x in (base, query)]
     rows, place = np.unique(np.concatenate(ids), return_inverse=True)
     at_base, at_query = place[:len(base)], place[len(base):]
-    linked = _matrix(query.field("vector"), width) @ _matrix(base.field("vector"), width).T >= cosine
+    linked = _matrix(query.field("vector")) @ _matrix(base.field("vector")).T >= cosine
     linked &= at_query[:, None] != at_base
     count, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
     np.add.at(count, at_query, linked.sum(axis=1))
@@ -101,31 +102,35 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
 
     Links are pairs of rows whose cosine, in double precision, is at least ``cosine``.
     Rows with repeated ids are vectors of their own. Vectors that are null or zero, or
-    hold null or non-finite numbers, link with nothing, as do those whose length is not
-    the one most of the sample have.
+    hold null or non-finite numbers, link with nothing; others link with those of their length.
     """
     spark = vectors.sparkSession
     rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(vec_id).alias("vec_id"),
                                  F.col(embedding).cast("array<double>").alias("vector")), "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = lengths.n if lengths else 1
-    usable = usable.where(F.size("vector") == width)
-    sample = usable.orderBy(F.xxhash64("row")).select("vector").limit(SAMPLE).toArrow()["vector"].combine_chunks()
-    known = _matrix(sample, width) if len(sample) else np.ones((1, width)) / np.sqrt(width)
-    index = spark.sparkContext.broadcast(MultiIndex(known, cosine, recall, codewords))
+    grid = codewords ** 2
+    # Lengths with no more vectors than the grid has cells need no index: one cell holds them all.
+    lengths = usable.groupBy(F.size("vector").alias("n")).count().where(F.col("count") > grid).collect()
+    fitted = {}
+    for n in sorted(r.n for r in lengths):
+        sample = (usable.where(F.size("vector") == n).orderBy(F.xxhash64("row")).select("vector").limit(SAMPLE)
+                  .toArrow()["vector"].combine_chunks())
+        fitted[n] = MultiIndex(_matrix(sample), cosine, recall, codewords)
+    indexes = spark.sparkContext.broadcast(fitted)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            cells = index.value.cells(_matrix(batch["vector"], width), index.value.visits)
-            own = cells[:, 0]
-            # Of two cells, the vectors of the lower visit the higher.
-            at, visit = np.nonzero(cells >= own[:, None])
-            yield pa.record_batch({"cell": cells[at, visit], "home": visit == 0, "row": batch["row"].take(pa.array(at)),
-                                   "vector": batch["vector"].take(pa.array(at))})
+            sizes = batch["vector"].value_lengths().to_numpy()
+            for n in np.unique(sizes):
+                some, index = batch.filter(pa.array(sizes == n)), indexes.value.get(int(n))
+                cells = (index.cells(_matrix(some["vector"]), index.visits) if index
+                         else np.zeros((len(some), 1), np.int64))
+                own = cells[:, 0]
+                # Of two cells, the vectors of the lower visit the higher.
+                at, visit = np.nonzero(cells >= own[:, None])
+                yield pa.record_batch({"cell": int(n) * grid + cells[at, visit], "home": visit == 0,
+                                       "row": some["row"].take(pa.array(at)), "vector": some["vector"].take(pa.array(at))})
 
     filed = stored(usable.select("row", "vector").mapInArrow(
         file, "cell long, home boolean, row long, vector array<double>"), "cells")
@@ -133,13 +138,13 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
 
     def blocks(some: DataFrame, name: str) -> DataFrame:
         parts = some.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-        return (some.join(F.broadcast(parts), "cell")  # a row for each cell of the grid at most
+        return (some.join(F.broadcast(parts), "cell")  # a row for each length and cell of the grid at most
                 .groupBy("cell", part.alias("part")).agg(F.collect_list(item).alias(name)).drop("part"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                yield _compare(batch["base"][k].values, batch["query"][k].values, width, cosine)
+                yield _compare(batch["base"][k].values, batch["query"][k].values, cosine)
 
     pairs = blocks(filed.where("home"), "base").join(blocks(filed, "query"), "cell").select("base", "query")
     found = stored(pairs.mapInArrow(compare, "row long, links long, root long"), "links")
