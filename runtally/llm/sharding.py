@@ -2,8 +2,8 @@
 
 Every shard has many points on a ring; a row belongs to the next point clockwise
 from its key's hash. A shard takes no more rows than its share, and what it can't
-take continues clockwise to the next shard with room. The ring is a fixed number of
-cells. Rows are counted per cell; where each cell's rows go is then settled on those
+take continues clockwise to the next shard with room. The ring is cut into
+cells, more of them for more points. Rows are counted per cell; where each cell's rows go is then settled on those
 counts alone, a table that doesn't grow with the data, and each row finds its shard
 by its rank within its cell. Only built-in functions run on the rows.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runtally.llm.shared import read_table, stored
@@ -23,11 +23,17 @@ POINTS = 256
 PARTS = 16
 
 
+def _cell(key: Column, cells: int) -> Column:
+    """The cell of a hash: hashes keep their order on the ring, however many cells it has."""
+    return F.shiftright(F.shiftrightunsigned(key, 33) * F.lit(cells).cast("long"), 31)
+
+
 def _ring(spark: SparkSession, shards: int, points: int, cells: int) -> tuple[list[int], list[int]]:
-    """Cells that hold a shard's point, in ring order, and the shards; one point a cell at most."""
-    at = F.pmod(F.xxhash64(F.lit("point"), F.floor(F.col("id") / points), F.pmod("id", F.lit(points))), F.lit(cells))
-    found = (spark.range(shards * points).groupBy(at.alias("cell"))
-             .agg(F.min(F.floor(F.col("id") / points)).alias("shard")).orderBy("cell").collect())
+    """Cell and shard of every point, in ring order; points that share a cell are in the order of their hashes."""
+    shard = F.floor(F.col("id") / points)
+    at = F.xxhash64(F.lit("point"), shard, F.pmod("id", F.lit(points)))
+    found = (spark.range(shards * points).select(_cell(at, cells).alias("cell"), shard.alias("shard"), at.alias("at"))
+             .orderBy("cell", F.shiftrightunsigned("at", 1), "shard").collect())
     return [r.cell for r in found], [r.shard for r in found]
 
 
@@ -69,16 +75,18 @@ def _as_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame
 
 
 def assign_shards(docs: DataFrame, key: str = "doc_id", shards: int = 16, points: int = POINTS,
-                  cells: int = CELLS) -> DataFrame:
+                  cells: int | None = None) -> DataFrame:
     """``docs`` with ``shard`` (int, from 0) and ``slot`` (long, from 0, without gaps in a shard).
 
     Row counts of shards differ by one at most. ``key`` places a row on the ring;
     rows of one repeated or null key are told apart by where they were read, so that
-    no task ranks them all. Columns named like the new ones are replaced.
+    no task ranks them all. Columns named like the new ones are replaced. Unless given,
+    ``cells`` is a power of two that leaves each point a cell on average.
     """
     spark = docs.sparkSession
+    cells = cells or max(CELLS, 1 << (shards * points - 1).bit_length())
     rows = stored(docs.select(F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row"),
-                              F.pmod(F.xxhash64(key), F.lit(cells)).alias("cell"),
+                              _cell(F.xxhash64(key), cells).alias("cell"),
                               F.monotonically_increasing_id().alias("read_at"))
                   .withColumn("part", F.pmod("read_at", F.lit(PARTS))), "ring")
     counts = stored(rows.groupBy("cell", "part").agg(F.count("*").alias("n")), "cell-counts")
@@ -87,9 +95,11 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", shards: int = 16, points
     placed = _as_table(spark, _settle(by_cell, _ring(spark, shards, points, cells), shards),
                        "cell: bigint, first: bigint, past: bigint, shard: int, slot: bigint")
     rank = F.row_number().over(Window.partitionBy("cell", "part").orderBy("read_at")) - 1
-    # Both tables have at most cells x parts rows, whatever the number of documents.
+    # Both tables have at most cells x parts rows, whatever the number of documents. With many cells the
+    # counts are not sent to every task, but dealt like the ranked rows.
+    starts = counts.select("cell", "part", before.alias("before"))
     return (rows.withColumn("rank", rank)
-            .join(F.broadcast(counts.select("cell", "part", before.alias("before"))), ["cell", "part"])
+            .join(F.broadcast(starts) if cells <= CELLS else starts, ["cell", "part"])
             .withColumn("rank", F.col("rank") + F.col("before"))
             .join(F.broadcast(placed.withColumnRenamed("cell", "at")),
                   (F.col("cell") == F.col("at")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("past")))
