@@ -2,10 +2,10 @@
 
 Every shard has many points on a ring; a row belongs to the next point clockwise
 from its key's hash. A shard takes no more rows than its share, and what it can't
-take continues clockwise to the next shard with room. The ring is cut into
-cells, more of them for more points. Rows are counted per cell; where each cell's rows go is then settled on those
-counts alone, a table that doesn't grow with the data, and each row finds its shard
-by its rank within its cell. Only built-in functions run on the rows.
+take continues clockwise to the next shard with room. The ring is cut into cells,
+more of them for more points. Rows are counted per cell; where each cell's rows go is
+then settled on those counts alone, a table that doesn't grow with the data, and each
+row finds its shard by its rank within its cell. Only built-in functions run on the rows.
 """
 
 from __future__ import annotations
