@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,19 +39,28 @@ def features(text: str | None) -> set[str]:
             | {mark * 2 for mark in string.punctuation if mark * 2 in text})
 
 
+Model = tuple[float, np.ndarray, np.ndarray]
+"""Intercept, feature weights, and weights of the earlier categories' probabilities."""
+
+
+def _chance(model: Model, found: list[int], earlier: list[float]) -> float:
+    intercept, weights, trust = model
+    z = intercept + weights[found].sum() + float(np.dot(trust, earlier))
+    return float(1 / (1 + np.exp(-np.clip(z, -700, 700))))
+
+
 @dataclass
 class Chain:
-    """Feature places, and per category the intercept, feature weights and weights of earlier probabilities."""
+    """Feature places, and one model per category, in order."""
 
     places: dict[str, int]
-    models: list[tuple[float, np.ndarray, np.ndarray]] = field(default_factory=list)
+    models: list[Model] = field(default_factory=list)
 
     def probabilities(self, text: str | None) -> list[float]:
         found = [self.places[f] for f in self.places.keys() & features(text)]
         out: list[float] = []
-        for intercept, weights, earlier in self.models:
-            z = intercept + weights[found].sum() + float(np.dot(earlier, out))
-            out.append(float(1 / (1 + np.exp(-np.clip(z, -700, 700)))))
+        for model in self.models:
+            out.append(_chance(model, found, out))
         return out
 
 
@@ -90,6 +98,23 @@ def _choose_features(sample: DataFrame, categories: tuple[str, ...], most: int)
             .select("feature").collect()]
 
 
+def _fitted(logistic: LogisticRegression, rows: DataFrame, words: int) -> Model:
+    """The numbers of a fitted model; the model object itself holds the session and can't go to tasks."""
+    model = logistic.fit(rows)
+    weights = model.coefficients.toArray()
+    return float(np.clip(model.intercept, -700, 700)), weights[:words], weights[words:]
+
+
+def _held_out(parts: list[Model], places: dict[str, int]):
+    """A function of fold, found features and earlier probabilities: the chance by the fold's own model."""
+    @F.pandas_udf("double")
+    def chance(folds: pd.Series, found: pd.Series, earlier: pd.Series) -> pd.Series:
+        return pd.Series([_chance(parts[f], [places[w] for w in words], list(out))
+                          for f, words, out in zip(folds, found, earlier)], dtype=float)
+
+    return chance
+
+
 def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES, sample: int = SAMPLE,
                 most_features: int = FEATURES) -> Chain:
     """A chain for the 0/1 columns ``categories`` of ``labels``, in that order.
@@ -110,24 +135,19 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
 
     vectors = CountVectorizerModel.from_vocabulary(chosen, "found", "words", minTF=0.0)
     data = stored(known.select("doc_id", "fold", *categories, pick("text").alias("found")), "features")
-    data = vectors.transform(data).drop("found").repartition(FOLDS).persist()
+    data = vectors.transform(data).repartition(FOLDS).persist()
     probabilities: list[str] = []
     for k, category in enumerate(categories):
         inputs = VectorAssembler(inputCols=["words", *probabilities], outputCol="inputs")
         logistic = LogisticRegression(featuresCol="inputs", labelCol=category, regParam=0.001, maxIter=15,
                                       standardization=False, probabilityCol="probability")
         ready = inputs.transform(data)
-        model = logistic.fit(ready)
-        weights = model.coefficients.toArray()
-        chain.models.append((float(np.clip(model.intercept, -700, 700)), weights[:len(chosen)], weights[len(chosen):]))
+        chain.models.append(_fitted(logistic, ready, len(chosen)))
         if k + 1 < len(categories):
-            held_out = [logistic.fit(ready.where(F.col("fold") != f)).transform(ready.where(F.col("fold") == f))
-                        for f in range(FOLDS)]
+            parts = [_fitted(logistic, ready.where(F.col("fold") != f), len(chosen)) for f in range(FOLDS)]
             name = f"p_{category}"
-            parts = [p.select(*data.columns, vector_to_array("probability")[1].alias(name)) for p in held_out]
-            together = parts[0]
-            for part in parts[1:]:
-                together = together.unionAll(part)
+            together = data.withColumn(name, _held_out(parts, chain.places)(
+                "fold", "found", F.array(*probabilities).cast("array<double>")))
             before, data = data, together.persist()
             data.count()
             before.unpersist()
@@ -138,14 +158,20 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
 
 def with_toxicity(docs: DataFrame, chain: Chain, categories: tuple[str, ...] = CATEGORIES,
                   threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with ``p_<category>`` for each category and ``is_toxic``: the last one's reaches the threshold."""
+    """``docs`` with ``p_<category>`` for each category and ``is_toxic``: the last one's reaches the threshold.
+
+    A null text is scored as an empty one. Columns of ``docs`` with these names are replaced, all others stay.
+    """
     @F.pandas_udf("array<double>")
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(chain.probabilities)
 
-    names = {f"p_{c}": F.col("chances")[k] for k, c in enumerate(categories)}
-    return (docs.withColumn("chances", score(F.coalesce("text", F.lit("")))).withColumns(names)
-            .withColumn("is_toxic", F.col("chances")[len(categories) - 1] >= threshold).drop("chances"))
+    chances = F.col("chances")
+    added = {**{f"p_{c}": chances[k] for k, c in enumerate(categories)},
+             "is_toxic": chances[len(categories) - 1] >= threshold}
+    scored = docs.select(F.struct("*").alias("row"), score(F.coalesce("text", F.lit(""))).alias("chances"))
+    return scored.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in added],
+                         *[value.alias(name) for name, value in added.items()])
 
 
 def toxicity_report(spark: SparkSession, source: str) -> DataFrame:

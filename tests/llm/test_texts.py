@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -193,11 +194,16 @@ def test_toxicity_chain_is_right_on_documents_it_did_not_see(spark):
     rows = [(i, " ".join([*rng.choice(plain, 30), *rng.choice(mean, 2 * (i % 4 == 0))]), int(i % 3 > 0), int(i % 4 == 0))
             for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    seen = Observation()  # a session that has observed anything can't be sent to tasks
+    docs.observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 600
     chain = toxicity.train_chain(docs, docs.where("doc_id < 300").unionAll(docs.limit(3)))
     scored = toxicity.with_toxicity(docs.where("doc_id >= 300"), chain)
     assert scored.where(F.col("is_toxic") == (F.col("toxic") == 1)).count() >= 285
     empty = toxicity.train_chain(docs, docs.limit(0))
     assert toxicity.with_toxicity(docs, empty).where("is_toxic").count() == 0
+    clashing = docs.limit(1).select("doc_id", "text", F.lit("kept").alias("chances"), F.lit("old").alias("p_toxic"))
+    assert toxicity.with_toxicity(clashing, chain).columns == ["doc_id", "text", "chances", "p_quality", "p_toxic", "is_toxic"]
 
 
 def test_lattice_sums_over_all_splits():
