@@ -28,7 +28,7 @@ from runtally.operators.series import (CASES_TOTAL, DAY_KEY, DEATHS_TOTAL, SERIE
                                        seeded_daily)
 from runtally.sources import feeds as FD
 from runtally.sources import marks as M
-from runtally.sources.store import SeriesStore
+from runtally.sources.store import SeriesStore, Snapshot, redone_on_conflict, stored_month
 from runtally.sources.tables import CASES, DAILY, DEATHS, REJECTS
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,7 @@ class BatchResult:
     written: bool
     mark: str | None
     rejected: int = 0  # documents newly listed in ``feed_rejects``
+    appended: int = 0  # rows that were not stored before
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -101,6 +102,7 @@ def feed_rows(decoded: DataFrame, tracked: DataFrame, measure: str) -> DataFrame
     return FD.entries_of(by_country).groupBy(*DAY_KEY).agg(first.alias("total"))
 
 
+@redone_on_conflict
 def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, measure: str) -> BatchResult:
     """Flatten landed documents of one measure into its raw table, after the stored mark.
 
@@ -112,18 +114,18 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
     decoded = _checkpoint(FD.decode(feed_docs.where(F.col("measure") == measure)).drop("body"))
     rows = feed_rows(decoded, tracked, measure)
     rejected = record_rejects(store, decoded)
-    mark = store.mark(stage)
+    now, mark = store.snapshot(), store.mark(stage)
     after, new_mark, _ = _checkpoint_counted(
         rows.where(F.col("obs_date") > F.lit(mark))
         .select("obs_date", F.col("total").alias(column), "country", "region"))
     if new_mark is None:
         return BatchResult(after, False, mark, rejected)
-    stored = store.table(table).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
+    stored = now.table(table, after=mark).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
     fresh, _, n_fresh = _checkpoint_counted(after.join(stored, DAY_KEY, "left_anti")
                                             .select("obs_date", column, "country", "region"))
-    written = store.append(table, fresh, rows=n_fresh)
+    written = store.append(table, fresh, rows=n_fresh, since=now)
     store.set_marks({stage: new_mark})
-    return BatchResult(fresh, written, new_mark, rejected)
+    return BatchResult(fresh, written, new_mark, rejected, n_fresh)
 
 
 def record_rejects(store: SeriesStore, decoded: DataFrame) -> int:
@@ -187,6 +189,7 @@ def increments_after(cases_raw: DataFrame, deaths_raw: DataFrame, mark: str,
     return seeded_daily(new_rows, seeds, mark)
 
 
+@redone_on_conflict
 def append_increments(store: SeriesStore, until: str | None = None) -> BatchResult:
     """Append daily rows for joined days after the stored transform mark, then advance it.
 
@@ -194,21 +197,23 @@ def append_increments(store: SeriesStore, until: str | None = None) -> BatchResu
     written.  When the mark is already past every joined day nothing is
     written and the mark stays.
     """
-    mark = store.mark(M.TRANSFORM_STAGE)
+    now, mark = store.snapshot(), store.mark(M.TRANSFORM_STAGE)
     rows, new_mark, _ = _checkpoint_counted(
-        increments_after(store.table(CASES), store.table(DEATHS), mark, until))
+        increments_after(now.table(CASES), now.table(DEATHS), mark, until))
     if new_mark is None:
         return BatchResult(rows, False, mark)
-    stored = store.table(DAILY).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
+    stored = now.table(DAILY, after=mark).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
     fresh, _, n_fresh = _checkpoint_counted(rows.join(stored, DAY_KEY, "left_anti"))
-    written = store.append(DAILY, fresh, rows=n_fresh)
+    written = store.append(DAILY, fresh, rows=n_fresh, since=now, unchanged=(CASES, DEATHS))
     store.set_marks({M.TRANSFORM_STAGE: new_mark})
-    return BatchResult(rows, written, new_mark)
+    return BatchResult(rows, written, new_mark, appended=n_fresh)
 
 
+@redone_on_conflict
 def rebuild_daily(store: SeriesStore) -> DataFrame:
     """Replace the clean table from full history, in one switch, and store its latest date as the mark."""
-    store.replace(DAILY, daily_history(store.table(CASES), store.table(DEATHS)))
+    now = store.snapshot()
+    store.replace(DAILY, daily_history(now.table(CASES), now.table(DEATHS)), since=now, unchanged=(CASES, DEATHS))
     table = store.table(DAILY)
     top = _max_date(table)
     if top is not None:
@@ -216,6 +221,7 @@ def rebuild_daily(store: SeriesStore) -> DataFrame:
     return table
 
 
+@redone_on_conflict
 def catch_up(store: SeriesStore) -> list[BatchResult]:
     """Append the clean rows one joined date at a time from the stored mark.
 
@@ -223,14 +229,15 @@ def catch_up(store: SeriesStore) -> list[BatchResult]:
     how the dates are split), then each date is appended on its own and the
     mark advanced to it, so a stop between steps resumes at the stored mark.
     """
-    mark = store.mark(M.TRANSFORM_STAGE)
-    rows = _checkpoint(increments_after(store.table(CASES), store.table(DEATHS), mark))
-    dates = [r[0] for r in rows.select("obs_date").distinct().orderBy("obs_date").collect()]
+    now, mark = store.snapshot(), store.mark(M.TRANSFORM_STAGE)
+    rows = _checkpoint(increments_after(now.table(CASES), now.table(DEATHS), mark))
+    days = [r[0] for r in rows.select("obs_date").distinct().orderBy("obs_date").collect()]
     results = []
-    for day in dates:
+    for day in days:
+        now = store.snapshot()
         batch = rows.where(F.col("obs_date") == F.lit(day))
-        stored = store.table(DAILY).where(F.col("obs_date") == F.lit(day)).select(*DAY_KEY)
-        written = store.append(DAILY, batch.join(stored, DAY_KEY, "left_anti"))
+        stored = now.table(DAILY, after=day).where(F.col("obs_date") == F.lit(day)).select(*DAY_KEY)
+        written = store.append(DAILY, batch.join(stored, DAY_KEY, "left_anti"), since=now)
         store.set_marks({M.TRANSFORM_STAGE: day})
         results.append(BatchResult(batch, written, day))
     return results
@@ -266,30 +273,42 @@ def newest_published(decoded: DataFrame, tracked: DataFrame, measure: str) -> Da
             .groupBy(*DAY_KEY).agg(newest.alias("total")))
 
 
+def changed_totals(now: Snapshot, decoded: DataFrame, tracked: DataFrame, measure: str) -> DataFrame:
+    """The published series-days whose stored rows aren't one row with the newest published total.
+
+    Feeds cover recent days, so only the stored months of the published days are read.
+    """
+    table, column, _ = FEED_TARGETS[measure]
+    source = _checkpoint(newest_published(decoded, tracked, measure))
+    lo, hi = source.agg(F.min("obs_date"), F.max("obs_date")).first()
+    days = F.col("obs_date").between(F.lit(lo), F.lit(hi))
+    stored = (now.table(table, after=lo).where(days).groupBy(*DAY_KEY)
+              .agg(F.count(F.lit(1)).alias("copies"), F.max(column).alias("stored")))
+    same = (F.col("copies") == 1) & F.col("stored").eqNullSafe(F.col("total"))
+    return _checkpoint(source.join(stored, DAY_KEY, "left").where(~F.coalesce(same, F.lit(False)))
+                       .select("obs_date", F.col("total").alias(column), "country", "region"))
+
+
+def with_changes(now: Snapshot, table: str, changed: DataFrame) -> tuple[list[str], DataFrame]:
+    """The months that changed rows fall in, and all rows of these months with the changed ones in place."""
+    months = [r[0] for r in changed.select(stored_month()).distinct().collect()]
+    kept = now.table(table, months=months).join(changed.select(*DAY_KEY), DAY_KEY, "left_anti")
+    return months, kept.unionByName(changed)
+
+
+@redone_on_conflict
 def merge_revised(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame,
                   measure: str = "confirmed") -> DataFrame:
     """Upsert the newest published totals into a raw table in one commit.
 
     Matched series-days become one row with the newest total; new series-days
-    are inserted; other rows, repeats and invalid dates included, stay.  The
-    merged table is written as a new version and switched in at once.
-
-    Feeds cover recent days, so only stored rows inside the published date
-    range take part in the anti-join (and its shuffle); rows outside it are
-    copied through unchanged without moving between tasks.
+    are inserted; other rows, repeats and invalid dates included, stay.  Only
+    months in which something changes are written again.
     """
-    table, column, _ = FEED_TARGETS[measure]
-    source = _checkpoint(newest_published(FD.decode(feed_docs), tracked, measure).select(
-        "obs_date", F.col("total").alias(column), "country", "region"))
-    lo, hi = source.agg(F.min("obs_date"), F.max("obs_date")).collect()[0]
-    current = store.table(table)
-    if lo is None:
-        store.replace(table, current)
-        return store.table(table)
-    inside = F.col("obs_date").between(F.lit(lo), F.lit(hi))
-    outside = current.where(~inside | F.col("obs_date").isNull())
-    matched_window = current.where(inside).join(source.select(*DAY_KEY), DAY_KEY, "left_anti")
-    store.replace(table, outside.unionByName(matched_window).unionByName(source))
+    now, table = store.snapshot(), FEED_TARGETS[measure][0]
+    changed = changed_totals(now, FD.decode(feed_docs.where(F.col("measure") == measure)), tracked, measure)
+    if not changed.isEmpty():
+        store.rewrite(now, {table: with_changes(now, table, changed)}, unchanged=(table,))
     return store.table(table)
 
 

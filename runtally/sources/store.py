@@ -1,136 +1,157 @@
-"""The job's tables in a catalog database rooted at one folder.
+"""The job's tables under one root folder, safe to write from several processes.
 
-``SeriesStore`` owns four Parquet tables: the two raw running-total tables,
-the clean ``daily_increments`` table and the append-only ``job_marks`` state
-table.  Every table has an explicit location under the store's root, so a new
-session re-attaches the same data with ``CREATE TABLE IF NOT EXISTS``; the
-default catalog forgets tables between sessions.
-
-Writes:
+``SeriesStore`` owns the two raw running-total tables, the clean
+``daily_increments`` table and the append-only ``job_marks`` state table, all
+stored as Parquet. Tables of observation days keep each month in folders of its
+own, so a job that corrects some days rewrites their months only, and a job that
+needs recent days opens no older files.
 
 * ``append`` matches columns by name and skips an empty batch without
   creating a file;
-* ``overwrite`` replaces a table's rows (``INSERT OVERWRITE``);
-* ``replace`` writes a new version folder, then names it in a single new file
-  under the table's root, so readers see either the old or the new rows,
-  never a mix, and a new session finds the current version without the old
-  catalog.  It also works when the new rows are computed from the table itself.
+* ``replace`` swaps all rows that a table had when its new rows were computed;
+* ``rewrite`` swaps whole months of one or more tables in a single commit;
+* readers get the tables as of one commit (see ``runtally.sources.commits``),
+  and a new process finds the latest one in storage.
+
+Writes whose rows were computed from a ``Snapshot`` pass it on. If another
+process changed those tables meanwhile, they raise ``Conflict`` instead of
+storing rows that no longer fit; ``redone_on_conflict`` runs a job again then.
 """
 
 from __future__ import annotations
 
-import uuid
+import functools
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtally.functions.dates import is_valid_date, month_key
 from runtally.sources import marks as M
+from runtally.sources.commits import Change, CommitLog, Conflict, Folders
 from runtally.sources.tables import CASES, DAILY, DEATHS, JOB_MARKS, TABLE_DDL
 
 SERIES_TABLES = [CASES, DEATHS, DAILY, JOB_MARKS]
+MONTH = "_month"
+NO_MONTH = "other"
+"""The folder name of rows whose ``obs_date`` is no valid date."""
 
 
 def _columns(ddl: str) -> list[tuple[str, str]]:
     return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a path through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def month_of(folder: str) -> str | None:
+    """The month whose rows a folder holds; None for tables without observation days."""
+    return folder.rsplit(f"{MONTH}=", 1)[1] if f"{MONTH}=" in folder else None
+
+
+def stored_month():
+    """The month folder that a row belongs to."""
+    return F.when(is_valid_date("obs_date"), month_key("obs_date")).otherwise(NO_MONTH)
+
+
+def redone_on_conflict(job: Callable, tries: int = 10) -> Callable:
+    """``job``, run again from the start when another process changed what it read."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        for _ in range(tries - 1):
+            try:
+                return job(*args, **kwargs)
+            except Conflict:
+                continue
+        return job(*args, **kwargs)
+
+    return run
+
+
+@dataclass
+class Snapshot:
+    """All tables as one commit left them."""
+
+    store: SeriesStore
+    folders: Folders
+
+    def table(self, table: str, after: str | None = None, months: list[str] | None = None) -> DataFrame:
+        """The table's rows; with ``after``, without the months before that date, with ``months``, only these."""
+        parts = self.folders[table]
+        if after is not None:
+            parts = [p for p in parts if (month_of(p) or after) >= after[:7]]
+        if months is not None:
+            parts = [p for p in parts if month_of(p) in months]
+        return self.store.read(table, parts)
 
 
 class SeriesStore:
-    """A named database of the job's tables under ``root``."""
+    """The job's tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 extra_tables: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, extra_tables: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"runtally_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]}"
-        self.ddl = dict(TABLE_DDL)
-        self.ddl.update(extra_tables or {})
-
-    # --- catalog -------------------------------------------------------------------
-
-    def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
-
-    def _versions(self, table: str):
-        """The file system and the folder whose file names list the table's versions in order."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/_versions")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def _version_names(self, table: str) -> list[str]:
-        files, path = self._versions(table)
-        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
-
-    def location(self, table: str) -> str:
-        """The folder of the table's current version."""
-        names = self._version_names(table)
-        return f"{self.root}/{table}/{names[-1].split('.', 1)[1] if names else 'base'}"
-
-    def create_tables(self, tables=None) -> "SeriesStore":
-        """Create the database and every table that does not exist yet; a repeat does nothing."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
-        for t in tables or SERIES_TABLES:
-            self.create_table(t)
+        self.log = CommitLog(spark, self.root)
+        self.ddl = {**TABLE_DDL, **(extra_tables or {})}
+
+    # --- tables ---------------------------------------------------------------------
+
+    def create_tables(self, tables=None) -> SeriesStore:
+        """Create every table that does not exist yet; a repeat does nothing."""
+        missing = set(tables or SERIES_TABLES) - set(self.table_names())
+        if missing:
+            self.log.commit({t: Change() for t in sorted(missing)})
         return self
 
     def create_table(self, table: str) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({self.ddl[table]}) "
-                       f"USING parquet LOCATION '{self.location(table)}'")
+        self.create_tables([table])
 
     def list_tables(self) -> DataFrame:
-        return self.spark.sql(f"SHOW TABLES IN `{self.database}`")
+        return self.spark.createDataFrame([(t,) for t in self.table_names()], "tableName string")
 
     def table_names(self) -> list[str]:
-        return sorted(r["tableName"] for r in self.list_tables().collect())
+        return sorted(self.log.current())
 
     def drop(self, table: str) -> None:
-        """Drop a table and remove its stored files, so re-creating it starts empty.
+        """Drop a table with its rows, so re-creating it starts empty.
 
-        Only the table's own folder under this store's root is removed; the
-        store created it, and every version of the table lives inside it.
+        Files that this store object wrote are deleted; ``unused`` lists those of other processes.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        delete_path(self.spark, f"{self.root}/{table}")
+        folders = self.log.current().get(table, [])
+        self.log.commit({table: None})
+        for folder in folders:
+            self.log.discard(folder)
 
-    def current_location(self, table: str) -> str | None:
-        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect():
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        return None
+    # --- reads ----------------------------------------------------------------------
 
-    def drop_database(self) -> None:
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+    def read(self, table: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.ddl[table])
+        return self.spark.read.schema(self.ddl[table]).parquet(*[f"{self.root}/{f}" for f in folders])
 
-    # --- reads ----------------------------------------------------------------------
+    def snapshot(self) -> Snapshot:
+        return Snapshot(self, self.log.current())
 
     def table(self, table: str) -> DataFrame:
-        """The table as it stands now; the file listing is refreshed first, since
-        appends from other sessions (a stream's micro-batches) do not
-        invalidate this session's cached listing."""
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table))
+        """The table as it stands now."""
+        return self.snapshot().table(table)
 
-    def columns(self, table: str) -> list[tuple[str, str]]:
-        return _columns(self.ddl[table])
+    def sql(self, query: str, args: dict | None = None) -> DataFrame:
+        """Run SQL over the tables under their names, all as of one commit; ``args`` are bound as values."""
+        now = self.snapshot()
+        for t in now.folders:
+            now.table(t).createOrReplaceTempView(t)
+        return self.spark.sql(query, args=args)
 
     def row_counts(self) -> DataFrame:
-        parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in self.table_names()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        now = self.snapshot()
+        parts = [now.table(t).agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit(t).alias("table_name"), "row_count") for t in sorted(now.folders)]
+        return functools.reduce(DataFrame.unionByName, parts)
 
     # --- writes ---------------------------------------------------------------------
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         """The batch's columns, by name, in the table's order and types."""
-        cols = self.columns(table)
+        cols = _columns(self.ddl[table])
         missing = {c for c, _ in cols} - set(df.columns)
         extra = set(df.columns) - {c for c, _ in cols}
         if missing or extra:
@@ -138,37 +159,86 @@ class SeriesStore:
                              f"unexpected {sorted(extra)}")
         return df.select(*[F.col(c).cast(t) for c, t in cols])
 
-    def append(self, table: str, df: DataFrame, rows: int | None = None) -> bool:
+    def write_folders(self, table: str, df: DataFrame, arranged: bool = False) -> list[str]:
+        """Write rows into new folders, not yet part of the table, and name these.
+
+        Rows of a month are brought together first, which keeps files few; a large
+        month is split over several tasks. ``arranged`` rows are written as they come.
+        """
+        rows, folder = self._conform(table, df), self.log.new_folder(table)
+        path = f"{self.root}/{folder}"
+        if "obs_date" not in rows.columns:
+            rows.hint("rebalance").write.parquet(path)
+            return [folder]
+        rows = rows.withColumn(MONTH, stored_month())
+        (rows if arranged else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH).parquet(path)
+        return [f"{folder}/{name}" for name in self.log.names(folder) if name.startswith(f"{MONTH}=")]
+
+    def commit(self, changes: dict[str, Change]) -> None:
+        """Commit written folders; those of a failed commit are deleted."""
+        try:
+            self.log.commit(changes)
+        except BaseException:
+            for change in changes.values():
+                for folder in change.added:
+                    self.log.discard(folder)
+            raise
+
+    def append(self, table: str, df: DataFrame, rows: int | None = None, since: Snapshot | None = None,
+               unchanged: tuple[str, ...] = ()) -> bool:
         """Append a batch by column name; an empty batch writes nothing and returns False.
 
         ``rows``, when the caller already counted the batch, saves the emptiness check.
+        With ``since``, the table and those in ``unchanged`` must be as that snapshot has them.
         """
-        batch = self._conform(table, df)
-        if rows == 0 or (rows is None and batch.isEmpty()):
+        self._conform(table, df)
+        if rows == 0 or (rows is None and df.isEmpty()):
             return False
-        batch.write.mode("append").saveAsTable(self.name(table))
+        changes = {t: Change(base=since.folders[t]) for t in ((table, *unchanged) if since else ())}
+        changes.setdefault(table, Change()).added = self.write_folders(table, df)
+        self.commit(changes)
         return True
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace all rows of a table that the new rows are not computed from."""
-        self._conform(table, df).write.insertInto(self.name(table), overwrite=True)
-
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Write the new rows to a fresh version folder, then switch the table to it at once."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        target = f"{self.root}/{table}/{version}"
-        self._conform(table, df).write.mode("errorifexists").parquet(target)
-        files, path = self._versions(table)
-        names = self._version_names(table)
-        number = int(names[-1].split(".", 1)[0]) + 1 if names else 1
-        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{number:09d}.{version}")
-        files.create(marker, False).close()
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
-        self.spark.catalog.refreshTable(self.name(table))
-
-    def load(self, table: str, df: DataFrame) -> None:
-        """Bulk-load rows into a table, replacing what it held."""
-        self.replace(table, df)
+    def replace(self, table: str, df: DataFrame, since: Snapshot | None = None,
+                unchanged: tuple[str, ...] = ()) -> None:
+        """Put the new rows in place of all old ones at once.
+
+        Pass the snapshot that the new rows were computed from, if any; the table and
+        those in ``unchanged`` must still be as it has them. Without it, the rows that
+        the table has now are replaced.
+        """
+        old = (since or self.snapshot()).folders[table]
+        changes = {t: Change(base=since.folders[t]) for t in ((table, *unchanged) if since else ())}
+        change = changes.setdefault(table, Change())
+        change.removed, change.added = old, self.write_folders(table, df)
+        self.commit(changes)
+
+    def rewrite(self, since: Snapshot, rows: dict[str, tuple[list[str], DataFrame]],
+                unchanged: tuple[str, ...] = (), arranged: bool = False) -> None:
+        """Replace whole months of several tables in one commit.
+
+        ``rows`` has, per table, the months to replace and all rows that these shall hold.
+        Tables named in ``unchanged`` must be as the snapshot has them; the others may
+        have gained rows, which stay.
+        """
+        changes = {t: Change(base=since.folders[t]) for t in unchanged}
+        for table, (months, new) in rows.items():
+            change = changes.setdefault(table, Change())
+            change.removed = [f for f in since.folders[table] if month_of(f) in months]
+            change.added = self.write_folders(table, new, arranged)
+        self.commit(changes)
+
+    def unused(self, older_than: float = 0) -> list[str]:
+        """Folders that no table has had for ``older_than`` seconds, as full paths."""
+        return [f"{self.root}/{f}" for f in self.log.unused(older_than)]
+
+    def remove_unused(self, older_than: float = 3600) -> list[str]:
+        """Delete rows that were replaced more than ``older_than`` seconds ago.
+
+        Readers may go on with the tables that they opened for that long. Only files that
+        this store object wrote are deleted; the paths of all others are returned.
+        """
+        return [f"{self.root}/{f}" for f in self.log.unused(older_than) if not self.log.discard(f)]
 
     # --- marks ----------------------------------------------------------------------
 
@@ -178,11 +248,12 @@ class SeriesStore:
     def mark(self, stage: str) -> str:
         return M.mark_of(self.table(JOB_MARKS), stage)
 
+    @redone_on_conflict
     def set_marks(self, marks: dict[str, str | None]) -> None:
         """Append one state row per stage, numbered after every existing row."""
-        state = self.table(JOB_MARKS)
-        rows = M.mark_rows(self.spark, marks, M.next_seq(state))
-        self._conform(JOB_MARKS, rows).write.mode("append").saveAsTable(self.name(JOB_MARKS))
+        now = self.snapshot()
+        rows = M.mark_rows(self.spark, marks, M.next_seq(now.table(JOB_MARKS)))
+        self.append(JOB_MARKS, rows, rows=len(marks), since=now)
 
     def reset_marks(self) -> None:
         """Append a null mark per stage: the next runs start from the default mark."""

@@ -31,7 +31,7 @@ from runtally.operators.series import CASES_DAILY, DAILY_COLUMNS, DAY_KEY, DEATH
 from runtally.plans import jobs as J
 from runtally.sources import feeds as FD
 from runtally.sources.marks import TRANSFORM_STAGE
-from runtally.sources.store import SeriesStore
+from runtally.sources.store import SERIES_TABLES, SeriesStore
 from runtally.sources.tables import DAILY
 
 FEED_DOC_SCHEMA = ("doc_id BIGINT, measure STRING, fetched_at TIMESTAMP, source_url STRING, "
@@ -56,9 +56,7 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
 
 def _prepare(store: SeriesStore) -> None:
     store.ddl.update(EXTRA_TABLES)
-    store.create_tables()
-    for t in EXTRA_TABLES:
-        store.create_table(t)
+    store.create_tables([*SERIES_TABLES, *EXTRA_TABLES])
 
 
 def _by_fetch_day(batch: DataFrame) -> Iterator[DataFrame]:
@@ -153,8 +151,9 @@ def run_latest_view(store: SeriesStore, landing: str, checkpoint: str,
 
     def upsert(changed: DataFrame, epoch: int) -> None:
         changed = changed.checkpoint(eager=True)
-        kept = store.table(VIEW).join(changed.select("country", "region"), ["country", "region"], "left_anti")
-        store.replace(VIEW, kept.unionByName(changed))
+        now = store.snapshot()
+        kept = now.table(VIEW).join(changed.select("country", "region"), ["country", "region"], "left_anti")
+        store.replace(VIEW, kept.unionByName(changed), since=now)
 
     return (latest_state(entries).writeStream.outputMode("update")
             .foreachBatch(upsert)

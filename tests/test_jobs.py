@@ -55,8 +55,7 @@ def store(spark):
     s.append(DEATHS, spark.createDataFrame([("2022-05-31", 1, "A", "All"), ("2022-05-30", 0, "B", "All")],
                                            "obs_date string, number_of_deaths bigint, country string, region string"))
     s.set_marks({M.CASES_STAGE: "2022-05-31", M.DEATHS_STAGE: "2022-05-31", M.TRANSFORM_STAGE: "2022-05-31"})
-    yield s
-    s.drop_database()
+    return s
 
 
 def keyed(df, value):
@@ -97,8 +96,7 @@ def test_every_missing_country_is_named_and_nothing_is_written(spark, store):
 def test_replaced_table_survives_a_new_catalog(spark, store):
     store.replace(CASES, store.table(CASES).limit(1))
     store.replace(CASES, store.table(CASES).unionAll(store.table(CASES)).unionAll(store.table(CASES)))
-    store.drop_database()
-    again = SeriesStore(spark, store.root, store.database).create_tables()
+    again = SeriesStore(spark, store.root).create_tables()
     assert again.table(CASES).count() == 3
 
 
@@ -110,7 +108,7 @@ class StopBeforeMark(SeriesStore):
 
 
 def test_retry_after_write_without_mark_adds_no_duplicates(spark, store):
-    stopping = StopBeforeMark(spark, store.root, store.database)
+    stopping = StopBeforeMark(spark, store.root)
     with pytest.raises(RuntimeError):
         J.ingest_feed(stopping, feeds(spark), tracked(spark), "confirmed")
     assert store.mark(M.CASES_STAGE) == "2022-05-31"
@@ -170,10 +168,9 @@ def test_append_by_name_and_skip_empty(spark, store):
     batch = spark.createDataFrame([("R9", 4, "C", "2022-06-09")],
                                   "region string, number_of_cases bigint, country string, obs_date string")
     store.append(CASES, batch)
-    where = store.current_location(CASES).replace("file:", "")
-    files = set(os.listdir(where))
+    files = sorted(os.listdir(f"{store.root}/{CASES}"))
     assert not store.append(CASES, batch.limit(0))
-    assert set(os.listdir(where)) == files
+    assert sorted(os.listdir(f"{store.root}/{CASES}")) == files
     row = store.table(CASES).where(F.col("country") == "C").collect()[0]
     assert (row["obs_date"], row["number_of_cases"], row["region"]) == ("2022-06-09", 4, "R9")
 
@@ -183,7 +180,7 @@ def test_drop_removes_data_and_state_survives_reattach(spark, store):
     assert CASES not in store.table_names()
     store.create_tables()
     assert store.table(CASES).count() == 0
-    again = SeriesStore(spark, store.root, store.database).create_tables()
+    again = SeriesStore(spark, store.root).create_tables()
     assert again.mark(M.DEATHS_STAGE) == "2022-05-31"
     assert again.table(JOB_MARKS).count() == 3
 
