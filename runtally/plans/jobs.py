@@ -78,7 +78,7 @@ def _max_date(df: DataFrame) -> str | None:
     return df.agg(F.max("obs_date")).collect()[0][0]
 
 
-def _shift(day: str, days: int) -> str:
+def shift(day: str, days: int) -> str:
     return (dt.date.fromisoformat(day) + dt.timedelta(days=days)).isoformat()
 
 
@@ -155,9 +155,9 @@ def lookback_seeds(cases_raw: DataFrame, deaths_raw: DataFrame, mark: str, neede
     remaining = _checkpoint(needed.select(*SERIES).distinct())
     left = remaining.count()
     found: list[DataFrame] = []
-    bounds = [_shift(mark, -w) for w in windows]
-    spans = [(bounds[0], mark)] + [(lo, _shift(prev, -1)) for prev, lo in zip(bounds, bounds[1:])]
-    spans.append((None, _shift(bounds[-1], -1)))
+    bounds = [shift(mark, -w) for w in windows]
+    spans = [(bounds[0], mark)] + [(lo, shift(prev, -1)) for prev, lo in zip(bounds, bounds[1:])]
+    spans.append((None, shift(bounds[-1], -1)))
     for lo, hi in spans:
         if left == 0:
             break

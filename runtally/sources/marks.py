@@ -36,6 +36,12 @@ def current_marks(job_marks: DataFrame, stages=tuple(STAGES), default: str = DEF
             .select("stage", mark.alias("mark"), is_valid_date(mark).alias("valid")))
 
 
+def stored_marks(job_marks: DataFrame) -> dict[str, str | None]:
+    """Each stage's current mark as it is stored: null after a reset, absent if it never had one."""
+    latest = job_marks.groupBy("stage").agg(F.max_by("mark", "seq").alias("mark"))
+    return {r["stage"]: r["mark"] for r in latest.collect()}
+
+
 def mark_of(job_marks: DataFrame, stage: str, default: str = DEFAULT_MARK) -> str:
     """A stage's current mark as a driver-side value; raises on an invalid mark."""
     row = current_marks(job_marks, [stage], default).collect()[0]

@@ -235,10 +235,11 @@ class SeriesStore:
     def remove_unused(self, older_than: float = 3600) -> list[str]:
         """Delete rows that were replaced more than ``older_than`` seconds ago.
 
-        Readers may go on with the tables that they opened for that long. Only files that
-        this store object wrote are deleted; the paths of all others are returned.
+        Readers may go on with the tables that they opened for that long; pass 0 only where
+        nobody else reads. Only files that this store object wrote are deleted; the paths of
+        all others are returned.
         """
-        return [f"{self.root}/{f}" for f in self.log.unused(older_than) if not self.log.discard(f)]
+        return [f"{self.root}/{f}" for f in self.log.remove_unused(older_than)]
 
     # --- marks ----------------------------------------------------------------------
 
