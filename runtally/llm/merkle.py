@@ -8,8 +8,9 @@ climbs from every document to the root: on each level it finds the node above, r
 the neighbours' hashes there (the proof) and folds the document's own hash into it.
 A document that was changed doesn't reach the root hash.
 
-Lower levels are climbed by joins on the node, where few documents share one. The
-nodes near the root, which all documents pass, are few enough to broadcast.
+Only few documents share a node of the lower levels, so they are climbed by joins on it.
+The ways from the nodes near the root are the same for all documents below: a second
+recursive query climbs each once, and they are broadcast and folded into every document.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from runtally.llm.shared import read_table, stored
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT, SPAN = 3, 6
 """Children of a node, and levels that one task builds at once over neighbouring nodes."""
-TOP_NODES = 100_000
-"""Most nodes to broadcast, of about 200 bytes each."""
+TOP_NODES = 10_000
+"""Most nodes near the root whose ways are broadcast, of about 150 bytes a level."""
 SOURCE_LEVELS = 64
 """The level number at which the tree over the sources starts; a source's own tree stays below."""
 LEVEL = 1 << 56
@@ -44,6 +45,15 @@ WITH RECURSIVE climb AS (
   FROM climb c JOIN {nodes} n ON c.node = n.node)
 SELECT * FROM climb WHERE siblings IS NOT NULL"""
 
+WAYS = """
+WITH RECURSIVE way AS (
+  SELECT node AS start, 0 AS depth, CAST(NULL AS INT) AS below, children, parent, place, subroot FROM {nodes}
+  UNION ALL
+  SELECT w.start, w.depth + 1, w.place, n.children, n.parent, n.place, n.subroot
+  FROM way w JOIN {nodes} n ON w.parent = n.node)
+SELECT start, array_sort(collect_list(struct(depth, below, children))) AS way, max(subroot) AS way_subroot
+FROM way GROUP BY start"""
+
 
 def leaf_digest(columns: dict[str, Column]) -> Column:
     """SHA-256 over the columns: ``-`` for a null, else the value's UTF-8 length, a colon and the value."""
@@ -112,17 +122,22 @@ def _linked(rows: DataFrame, above: DataFrame) -> DataFrame:
             .drop("own", "up", "up_place"))
 
 
-def climb(start: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A row for each start and each node above it, up to where ``nodes`` ends."""
-    spark = start.sparkSession
-    limit, before = "spark.sql.cteRecursionRowLimit", spark.conf.get("spark.sql.cteRecursionRowLimit")
-    spark.conf.set(limit, "-1")  # the rows grow with the documents
+def recursive(query: str, **tables: DataFrame) -> DataFrame:
+    """The stored result of a recursive query, whose rows grow with the documents."""
+    spark, limit = next(iter(tables.values())).sparkSession, "spark.sql.cteRecursionRowLimit"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
     try:
-        return stored(spark.sql(CLIMB, start=start, nodes=nodes), "climb")
+        return stored(spark.sql(query, **tables), "climb")
     finally:
         spark.conf.set(limit, before)
 
 
+def _around(children: Column, place: Column) -> tuple[Column, Column]:
+    """The hashes before and after the one at ``place``."""
+    return children.substr(F.lit(1), 32 * place), children.substr(32 * place + 33, F.lit(32 * FANOUT))
+
+
 def prove_documents(docs: DataFrame, received: Column, top_nodes: int = TOP_NODES) -> DataFrame:
     """Every document's leaf, source root, corpus root and proof, and the root that ``received`` leads to.
 
@@ -164,27 +179,39 @@ def prove_documents(docs: DataFrame, received: Column, top_nodes: int = TOP_NODE
         F.col("received").alias("folded"), F.lit(None).cast("binary").alias("siblings"), "subroot",
         "doc_id", "digest"), "start")
 
-    split, near_root = 0, 0  # levels up to ``split`` have too many nodes to broadcast with those above them
+    split, near_root = 0, 0  # the highest level that has too many nodes to broadcast with those above
     for level, n in linked.groupBy("level").count().orderBy(F.desc("level")).collect():
         near_root += n
         if near_root > top_nodes:
             split = level
             break
-    state = ["at", "depth", "node", "place", "folded", "siblings", "subroot"]
-    low = climb(start, linked.where(F.col("level") <= split)) if split else start.select(*state).limit(0)
-    waiting = start.select(*state).unionAll(low).where(F.col("node") >= (split + 1) * LEVEL)
-    high = climb(waiting.withColumn("siblings", F.lit(None).cast("binary")),
-                 F.broadcast(linked.where(F.col("level") > split)))
-    steps = start.unionByName(low.unionAll(high), allowMissingColumns=True)
-    siblings = F.transform(F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("depth", "siblings")))),
-                           lambda s: F.lower(F.hex(s["siblings"])))
-    found = steps.groupBy("at").agg(
-        F.max("doc_id").alias("doc_id"), *[F.lower(F.hex(F.max(c))).alias(n) for c, n in (("digest", "leaf"), ("subroot", "subroot"))],
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
-        F.lower(F.hex(F.max_by("folded", "depth"))).alias("folded_root"))
-    corpus = F.lit(root["digest"].hex())
-    return found.select("doc_id", "leaf", "subroot", corpus.alias("root"), "proof_sha256", "folded_root",
-                        (F.col("folded_root") == corpus).alias("verified"))
+    steps = start
+    if split:
+        low = recursive(CLIMB, start=start, nodes=linked.where(F.col("level") <= split))
+        steps = start.unionByName(low, allowMissingColumns=True)
+    ways = recursive(WAYS, nodes=linked.where(F.col("level") > split))
+    climbed = steps.groupBy("at").agg(
+        F.max("doc_id").alias("doc_id"), F.max("digest").alias("leaf"), F.max("subroot").alias("subroot"),
+        F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("depth", "siblings")))).alias("low"),
+        F.max_by(F.struct("folded", "node", "place"), "depth").alias("last"))
+    found = climbed.join(F.broadcast(ways), F.col("last.node") == F.col("start"), "left")
+
+    def place(step: Column) -> Column:
+        return F.coalesce(step["below"], F.col("last.place"))
+
+    def fold(own: Column, step: Column) -> Column:
+        before, after = _around(step["children"], place(step))
+        return F.unhex(F.sha2(F.lower(F.hex(F.concat(before, own, after))), 256))
+
+    way = F.coalesce("way", F.array().cast(ways.schema["way"].dataType))
+    siblings = F.concat(F.transform("low", lambda s: s["siblings"]),
+                        F.transform(way, lambda s: F.concat(*_around(s["children"], place(s)))))
+    corpus = root["digest"].hex()
+    return found.select(
+        "doc_id", F.lower(F.hex("leaf")).alias("leaf"), F.lower(F.hex(F.coalesce("subroot", "way_subroot"))).alias("subroot"),
+        F.lit(corpus).alias("root"), F.sha2(F.array_join(F.transform(siblings, lambda s: F.lower(F.hex(s))), ""), 256).alias("proof_sha256"),
+        F.lower(F.hex(F.aggregate(way, F.col("last.folded"), fold))).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == corpus)
 
 
 def verify_manifest(spark: SparkSession, source: str) -> DataFrame:
