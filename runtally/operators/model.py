@@ -31,6 +31,8 @@ from runtally.operators.series import CASES_DAILY, DEATHS_DAILY, SERIES
 HALF_LIFE = 14.0
 HORIZON = 7
 MAD_SCALE = 1.4826
+FIRST_DAY = 18_262
+"""2020-01-01 as a day number."""
 
 
 def forecast_next_week(daily: DataFrame, half_life: float = HALF_LIFE, horizon: int = HORIZON) -> DataFrame:
@@ -67,6 +69,44 @@ def forecast_next_week(daily: DataFrame, half_life: float = HALF_LIFE, horizon:
                         F.col("n").alias("history_rows"))
 
 
+def backtest(daily: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
+    """The next-week forecast as it would have been at every month's end, beside what was reported.
+
+    A month's first seven days are the targets, so a target's day of the month is how far
+    ahead it lies. The fit's weighted sums run along each series, in total and by weekday;
+    each month takes them as they stood after the last row before it. So all month ends
+    are fitted in one pass, and no later row has a part in them. A day's weight is counted
+    from 2020 on, which holds for some decades either way; only ratios of weights matter.
+    """
+    order = Window.partitionBy("country").orderBy("day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    date = F.date_from_unix_date("day")
+    rows = (daily.where(F.col("region") == "All")
+            .select("country", day_number("obs_date").alias("day"), F.col(CASES_DAILY).alias("actual"))
+            .withColumns({"t": (F.col("day") - FIRST_DAY).cast("double"), "weekday": F.dayofweek(date),
+                          "month": F.year(date) * 12 + F.month(date), "horizon": F.dayofmonth(date)})
+            .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life)))
+    terms = {"w": F.col("w"), "t": F.col("w") * F.col("t"), "y": F.col("w") * F.col("actual"),
+             "tt": F.col("w") * F.col("t") * F.col("t"), "ty": F.col("w") * F.col("t") * F.col("actual")}
+    sums = [F.sum(term).over(so_far).alias(name) for name, term in terms.items()]
+    own = F.array(*[F.struct(*[F.sum(F.when(F.col("weekday") == d, terms[name])).over(so_far).alias(name) for name in "wty"])
+                    for d in range(1, 8)]).alias("own")
+    known = F.max(F.struct("day", "state")).over(Window.partitionBy("country").orderBy("month")
+                                                 .rangeBetween(Window.unboundedPreceding, -1))
+    a_week_ago = F.max("actual").over(order.rangeBetween(-HORIZON, -HORIZON))
+    targets = (rows.withColumn("state", F.struct(*sums, own)).withColumns({"known": known["state"], "naive": a_week_ago})
+               .where((F.col("horizon") <= HORIZON) & F.col("known").isNotNull())
+               .select("country", "day", "t", "horizon", "actual", "naive", "known.*", F.get("known.own", F.col("weekday") - 1).alias("same"))
+               .toDF("country", "day", "at", "horizon", "actual", "naive", "w", "t", "y", "tt", "ty", "own", "same"))
+    slope = F.coalesce(F.try_divide(F.col("w") * F.col("ty") - F.col("t") * F.col("y"),
+                                    F.col("w") * F.col("tt") - F.col("t") * F.col("t")), F.lit(0.0))
+    fitted = targets.withColumn("slope", slope).withColumn("level", (F.col("y") - F.col("slope") * F.col("t")) / F.col("w"))
+    season = (F.col("same.y") - F.col("slope") * F.col("same.t")) / F.col("same.w") - F.col("level")
+    forecast = F.col("level") + F.col("slope") * F.col("at") + F.coalesce(season, F.lit(0.0))
+    return fitted.select("country", F.date_format(F.date_from_unix_date(F.col("day") - F.col("horizon")), "yyyy-MM-dd").alias("origin_date"),
+                         "horizon", "actual", "naive", F.greatest(F.lit(0.0), forecast).alias("forecast"))
+
+
 def anomaly_scores(daily: DataFrame, window: int = 28, threshold: float = 5.0,
                    min_history: int = 7) -> DataFrame:
     """Robust anomaly score of every daily case and death increment against its series.
