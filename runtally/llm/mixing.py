@@ -1,10 +1,11 @@
 """Mix sources to target weights: whole copies first, then Pareto order sampling.
 
 A source whose target is ``r`` times its size gives every document ``floor(r)``
-certain copies. The rest of the target is filled by one more copy of some documents:
-each draws a random number ``u``, and they are taken in the order of the random odds
-``u / (1 - u)`` over the odds of their inclusion, until the source's words are
-reached. The cut in that order is found from sums over a thousand ranges, then over a
+certain copies. The rest of the target is filled by one more copy of some documents.
+How likely a document is to get it depends on its own ``chance``: texts that repeat
+few words are taken more often. Each draws a random number ``u``, and they are taken in
+the order of the random odds ``u / (1 - u)`` over the odds of their inclusion, until the
+source's words are reached. The cut in that order is found from sums over a thousand ranges, then over a
 thousand ranges of the one that holds it, so no source is ever sorted or gathered.
 """
 
@@ -13,21 +14,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runtally.llm.shared import read_table, stored
+from runtally.llm.shared import let, read_table, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE, MOST = 1.5, 2.0
+LEAST_CHANCE = 0.1
 RANGES = 1000
 
 
 def measured(docs: DataFrame, seed: int = 42) -> DataFrame:
-    """``docs`` with ``size``, the words of ``text`` (null: 0), and ``u``, its random number in (0, 1).
+    """``docs`` with ``size``, the words of ``text`` (null: 0), ``chance`` and ``u``, its random number in (0, 1).
 
-    ``u`` follows from the id and the text, so a rerun draws the same documents.
+    ``chance`` is the share of distinct words among the text's words, ``LEAST_CHANCE`` at least. ``u`` follows from the id and the text, so a rerun draws the same documents.
     """
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    return docs.withColumns({"size": size, "u": u})
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    counts = let(words, lambda w: F.struct(F.size(w).cast("long").alias("size"), F.size(F.array_distinct(w)).alias("distinct")))
+    chance = F.greatest(F.coalesce(F.try_divide("counted.distinct", "counted.size"), F.lit(1.0)), F.lit(LEAST_CHANCE))
+    out = docs.drop("size", "chance", "u").select(F.struct("*").alias("row"), counts.alias("counted"), u.alias("u"))
+    return out.select("row.*", "counted.size", chance.alias("chance"), "u")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -70,12 +75,12 @@ def _crossing(docs: DataFrame, digit: Column, start: Column) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST,
-        chance: str | None = None) -> DataFrame:
+        chance: str = "chance") -> DataFrame:
     """``docs`` with ``source_size``, ``target`` (doubles of words) and ``copies``, how often the mix takes a document.
 
     ``docs`` comes from ``measured`` and is read several times, so it should be a stored
-    table. Inclusion chances differ by source; a column ``chance`` (positive, about 1)
-    varies them within a source. A source ends within about one document of its target. Documents
+    table. The column ``chance`` (positive) says how likely a document is to be sampled,
+    compared with the others of its source. A source ends within about one document of its target. Documents
     without words count nothing towards it. Equal rows share one draw.
     """
     wanted = source_targets(docs.select("source", "size"), weights, share, most)
@@ -83,8 +88,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     whole = F.floor(ratio + 1e-9)
     plan = wanted.select(F.col("source").alias("of"), "source_size", "target", whole.alias("whole"),
                          F.greatest(ratio - whole, F.lit(0.0)).alias("part"))
+    usual = docs.groupBy(F.col("source").alias("from")).agg(
+        F.try_divide(F.sum(F.col(chance) * F.col("size")), F.sum("size")).alias("usual"))
+    plan = plan.join(usual, F.col("of").eqNullSafe(F.col("from"))).drop("from")
     plan = stored(plan.withColumn("rest", F.col("part") * F.col("source_size")), "quotas")
-    included = F.least(F.col("part") * (F.col(chance) if chance else 1.0), F.lit(0.999999))
+    included = F.least(F.col("part") * F.coalesce(F.col(chance) / F.col("usual"), F.lit(1.0)), F.lit(0.999999))
     odds = F.col("u") / (1 - F.col("u")) * (1 - included)
     place = F.when(included > 0, F.floor(odds / (odds + included) * RANGES * RANGES)).otherwise(RANGES * RANGES)
     ranked = docs.join(plan, docs["source"].eqNullSafe(plan["of"])).drop("of").withColumn("place", place)
@@ -99,7 +107,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     extra = F.coalesce(F.col("place") < F.col("cut"), F.lit(False)).cast("int")
     return (ranked.join(cuts, ranked["source"].eqNullSafe(cuts["of"]), "left")
             .withColumn("copies", (F.col("whole") + extra).cast("int"))
-            .drop("of", "whole", "part", "rest", "place", "cut"))
+            .drop("of", "whole", "part", "rest", "place", "cut", "usual"))
 
 
 def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
