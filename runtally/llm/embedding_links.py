@@ -23,8 +23,10 @@ from runtally.llm.components import connected_components
 from runtally.llm.shared import join_groups, read_table, stored
 
 COSINE, RECALL = 0.95, 0.999
-CODEWORDS, SAMPLE = 16, 5_000
-"""Codewords of each half, and the vectors that codebooks and visits are fitted on."""
+CODEWORDS, CELL = (16, 512), 200
+"""Fewest and most codewords of each half; between them, the grid has a cell for every ``CELL`` vectors."""
+SAMPLE = 5_000
+"""Fewest vectors that codebooks and visits are fitted on; beyond, 150 for each codeword."""
 BLOCK = 1_024
 
 
@@ -37,8 +39,9 @@ def _codebook(half: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarr
     words = half[rng.permutation(len(half))[:size]].copy()
     for _ in range(12):
         nearest = _distances(half, words).argmin(axis=1)
-        for k in np.unique(nearest):
-            words[k] = half[nearest == k].mean(axis=0)
+        order = np.argsort(nearest, kind="stable")
+        found, first, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
+        words[found] = np.add.reduceat(half[order], first) / sizes[:, None]
     return np.unique(words, axis=0)
 
 
@@ -53,9 +56,11 @@ class MultiIndex:
         aside -= (aside * sample).sum(axis=1)[:, None] * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
         partner = self.cells(cosine * sample + np.sqrt(1 - cosine ** 2) * aside, 1)[:, 0]
-        cells = len(self.books[0]) * len(self.books[1])
-        rank = (self.cells(sample, cells) == partner[:, None]).argmax(axis=1)
-        self.visits = int(np.quantile(rank, recall, method="higher")) + 1
+        first, second = (_distances(h, b) for h, b in zip((sample[:, :self.middle], sample[:, self.middle:]), self.books))
+        at, sums = np.arange(len(sample)), np.sort(second, axis=1)
+        reach = first[at, partner // len(self.books[1])] + second[at, partner % len(self.books[1])]
+        nearer = [np.searchsorted(own, far - d).sum() for own, far, d in zip(sums, reach, first)]
+        self.visits = int(np.quantile(nearer, recall, method="higher")) + 1
 
     def cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest cells of each vector, nearest first.
@@ -97,7 +102,7 @@ def _compare(base: pa.StructArray, query: pa.StructArray, cosine: float) -> pa.R
 
 
 def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", cosine: float = COSINE,
-                 recall: float = RECALL, codewords: int = CODEWORDS) -> DataFrame:
+                 recall: float = RECALL, codewords: tuple[int, int] = CODEWORDS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id``, ``kept`` for each row of ``vectors``.
 
     Links are pairs of rows whose cosine, in double precision, is at least ``cosine``.
@@ -105,18 +110,20 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     hold null or non-finite numbers, link with nothing; others link with those of their length.
     """
     spark = vectors.sparkSession
+    kind = "array<float>" if dict(vectors.dtypes)[embedding] == "array<float>" else "array<double>"
     rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(vec_id).alias("vec_id"),
-                                 F.col(embedding).cast("array<double>").alias("vector")), "vectors")
+                                 F.col(embedding).cast(kind).alias("vector")), "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    grid = codewords ** 2
-    # Lengths with no more vectors than the grid has cells need no index: one cell holds them all.
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().where(F.col("count") > grid).collect()
+    fewest, most = codewords
+    # Lengths with no more vectors than the smallest grid has cells need no index: one cell holds them all.
+    lengths = usable.groupBy(F.size("vector").alias("n")).count().where(F.col("count") > fewest ** 2).collect()
     fitted = {}
-    for n in sorted(r.n for r in lengths):
-        sample = (usable.where(F.size("vector") == n).orderBy(F.xxhash64("row")).select("vector").limit(SAMPLE)
-                  .toArrow()["vector"].combine_chunks())
-        fitted[n] = MultiIndex(_matrix(sample), cosine, recall, codewords)
+    for n, count in sorted(lengths):
+        size = min(most, max(fewest, round((count / CELL) ** 0.5)))
+        sample = (usable.where(F.size("vector") == n).orderBy(F.xxhash64("row")).select("vector")
+                  .limit(max(SAMPLE, 150 * size)).toArrow()["vector"].combine_chunks())
+        fitted[n] = MultiIndex(_matrix(sample), cosine, recall, size)
     indexes = spark.sparkContext.broadcast(fitted)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +136,11 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
                 own = cells[:, 0]
                 # Of two cells, the vectors of the lower visit the higher.
                 at, visit = np.nonzero(cells >= own[:, None])
-                yield pa.record_batch({"cell": int(n) * grid + cells[at, visit], "home": visit == 0,
+                yield pa.record_batch({"cell": int(n) * most ** 2 + cells[at, visit], "home": visit == 0,
                                        "row": some["row"].take(pa.array(at)), "vector": some["vector"].take(pa.array(at))})
 
     filed = stored(usable.select("row", "vector").mapInArrow(
-        file, "cell long, home boolean, row long, vector array<double>"), "cells")
+        file, f"cell long, home boolean, row long, vector {kind}"), "cells")
     item, part = F.struct("row", "home", "vector"), F.pmod(F.xxhash64("row"), F.col("parts"))
 
     def blocks(some: DataFrame, name: str) -> DataFrame:
