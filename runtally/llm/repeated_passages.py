@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from runtally.llm.shared import read_table, stored
 
 WINDOW = 13
-RANGE_BYTES = 40_000_000
-"""Text whose window hashes one task compares."""
+RANGE_BYTES, PART_CHARS = 40_000_000, 8_000_000
+"""Text whose window hashes one task compares, and text that is hashed at once."""
 LARGE_NODE = 10_000
-"""Suffixes below one node from which it isn't sorted in one task but reduced to its first document."""
+"""Texts below one node from which it isn't sorted in one task but reduced to its first document."""
 NO_ID = -1 << 63
 """What stands for a null id in comparisons."""
 SLOT_BITS, PLACE_BITS, WORDS_KNOWN = 28, 16, 500_000
@@ -74,23 +74,23 @@ def shared_windows(texts: DataFrame, ranges: int, large_node: int = LARGE_NODE)
     def emit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for frame in frames:
-            for start in range(0, len(frame), 1 << PLACE_BITS):
-                some = frame.iloc[start:start + (1 << PLACE_BITS)]
+            # Every text counts a little, so that no part has more texts than places.
+            part = (frame["text"].str.len() + (PART_CHARS >> PLACE_BITS) + 1).cumsum() // PART_CHARS
+            for _, some in frame.groupby(part.to_numpy()):
                 found = [_slots(window_hashes(words_of(t), codes), ranges) << np.uint64(PLACE_BITS) | np.uint64(i)
                          for i, t in enumerate(some["text"])]
-                found, times = np.unique(np.concatenate(found), return_counts=True)
-                times = np.minimum(times, 65_535).astype("<u2")
+                found = np.unique(np.concatenate(found))
                 cuts = np.searchsorted(found, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(SLOT_BITS + PLACE_BITS))
                 owners, rows = some["owner"].to_numpy(np.int64).tobytes(), []
                 for r, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if a < b:
                         slots = (found[a:b] >> np.uint64(PLACE_BITS) & np.uint64((1 << SLOT_BITS) - 1)).astype("<u4")
                         steps = np.diff(slots, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
-                        rows.append((r, steps, found[a:b].astype("<u2").tobytes(), times[a:b].tobytes(), owners))
-                yield pd.DataFrame(rows, columns=["range", "steps", "places", "times", "owners"])
+                        rows.append((r, steps, found[a:b].astype("<u2").tobytes(), owners))
+                yield pd.DataFrame(rows, columns=["range", "steps", "places", "owners"])
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        slots, owners, times = [], [], np.frombuffer(b"".join(frame["times"]), "<u2")
+        slots, owners = [], []
         for steps, places, known in zip(frame["steps"], frame["places"], frame["owners"]):
             bytes_ = np.frombuffer(steps, np.uint8).reshape(4, -1)
             slots.append(np.cumsum(np.ascontiguousarray(bytes_.T).view("<u4").ravel(), dtype=np.uint32))
@@ -100,17 +100,16 @@ def shared_windows(texts: DataFrame, ranges: int, large_node: int = LARGE_NODE)
         slots, owners = slots[order], owners[order]
         first = np.flatnonzero(np.diff(slots, prepend=np.uint32(slots[0] ^ 1)))
         sizes = np.diff(first, append=len(slots))
-        large = np.add.reduceat(times[order], first, dtype=np.int64) >= large_node
         shared = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
         keep = np.repeat(shared, sizes)
-        out = pd.DataFrame({"owner": owners[keep], "large": np.repeat(large, sizes)[keep],
+        out = pd.DataFrame({"owner": owners[keep], "large": np.repeat(sizes >= large_node, sizes)[keep],
                             "slot": slots[keep].astype(np.int64) + (int(key[0]) << SLOT_BITS)})
         out = out.drop_duplicates().sort_values(["owner", "large"], kind="stable")
         heads = out[["owner", "large"]].ne(out[["owner", "large"]].shift()).any(axis=1).to_numpy().nonzero()[0]
         parts = np.split(out["slot"].to_numpy(), heads[1:]) if len(out) else []
         return out.iloc[heads][["owner", "large"]].assign(slots=[p.tobytes() for p in parts])
 
-    sent = texts.mapInPandas(emit, "range int, steps binary, places binary, times binary, owners binary")
+    sent = texts.mapInPandas(emit, "range int, steps binary, places binary, owners binary")
     return sent.groupBy("range").applyInPandas(compare, "owner long, large boolean, slots binary")
 
 
