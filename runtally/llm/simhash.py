@@ -1,11 +1,12 @@
 """Near-duplicate texts by 64-bit SimHash fingerprints, compared exactly in tiles.
 
 Fingerprints are computed where the text is read. Distinct fingerprints are put
-into tiles by their number of set bits; two fingerprints whose bit counts differ
-by more than the radius can't be near, so only tiles of near counts are paired.
-Within a pair of tiles, the counts of the four 16-bit quarters rule out most of
-the rest before numpy compares by exclusive-or. A pair of tiles returns a forest
-of its links, never all pairs, so a large group of near copies stays small.
+into tiles by the number of bits set in each half; two fingerprints whose counts
+differ by more than the radius, both halves together, can't be near, so only tiles
+of near counts are paired. Within a pair of large tiles, the counts of smaller parts
+rule out most of the rest before numpy compares by exclusive-or. A pair of tiles
+returns a forest of its links, never all pairs, so a large group of near copies
+stays small.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from runtally.llm.components import connected_components
 from runtally.llm.shared import join_groups, read_table, stored
 
 SHINGLE, RADIUS = 4, 4
-TILE_ROWS = 32_768
+TILE_ROWS = 65_536
+PARTS = [0, 1, 2, 4, 5, 6]
+"""Bytes at which the parts start whose bit counts are compared; more parts rule out more, but make smaller blocks."""
+BLOCK = 1 << 18
+"""Comparisons made at once, few enough for a processor's cache."""
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -69,21 +74,75 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = SHINGLE
     return docs.withColumn("fingerprint", simhash(F.col(text)))
 
 
+def _runs(prints: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct bit counts of the parts, and the positions of the fingerprints that have each."""
+    counts = np.add.reduceat(np.bitwise_count(prints.view(np.uint8).reshape(-1, 8)), PARTS, axis=1, dtype=np.int16)
+    order = np.lexsort(counts.T)
+    starts = np.flatnonzero(np.diff(counts[order], axis=0).any(axis=1)) + 1
+    runs = np.split(order, starts)
+    return counts[[run[0] for run in runs]], runs
+
+
+def _candidates(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of positions in ``left`` and ``right`` that hold all pairs within ``radius`` bits."""
+    if len(left) * len(right) <= BLOCK:
+        yield np.arange(len(left)), np.arange(len(right))
+        return
+    (counts, runs), (other_counts, other_runs) = _runs(left), _runs(right)
+    for own, rows in zip(counts, runs):
+        near = np.flatnonzero(np.abs(other_counts - own).sum(axis=1) <= radius)
+        if len(near):
+            others = np.concatenate([other_runs[k] for k in near])
+            for part in np.array_split(others, -(-len(others) // BLOCK)):
+                for some in np.array_split(rows, -(-len(rows) * len(part) // BLOCK)):
+                    yield some, part
+
+
 def near_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """A forest with the connected groups of all pairs of ``left`` x ``right`` within ``radius`` bits."""
     both = np.concatenate([left, right])
     label = np.arange(len(both))
-    quarters = np.bitwise_count(both.view(np.uint16).reshape(-1, 4)).astype(np.int16)
-    order = np.lexsort(quarters[len(left):].T) + len(left)
-    for profile, rows in pd.DataFrame(quarters[:len(left)]).groupby([0, 1, 2, 3]).indices.items():
-        near = order[np.abs(quarters[order] - np.array(profile, np.int16)).sum(axis=1) <= radius]
-        for some in np.array_split(rows, -(-len(rows) * len(near) // 4_000_000) or 1):
-            a, b = np.nonzero(np.bitwise_count(both[some][:, None] ^ both[near]) <= radius)
-            join_groups(label, some[a], near[b])
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
+
+    def join() -> None:
+        if found:
+            join_groups(label, *map(np.concatenate, zip(*found)))
+            found.clear()
+
+    for some, others in _candidates(left, right, radius):
+        hits = np.flatnonzero(np.bitwise_count(left[some][:, None] ^ right[others]) <= radius)
+        if len(hits):
+            found.append((some[hits // len(others)], others[hits % len(others)] + len(left)))
+            waiting += len(hits)
+            if waiting > 4 * BLOCK:
+                join()
+                waiting = 0
+    join()
     moved = np.flatnonzero(label != np.arange(len(both)))
     return both[moved], both[label[moved]]
 
 
+def tile_pairs(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``prints``, ``others``: pairs of tiles, as arrays, that hold all pairs of fingerprints within ``radius`` bits."""
+    low, high = F.bit_count(F.col("fingerprint").bitwiseAND(0xFFFFFFFF)), F.bit_count(F.shiftrightunsigned("fingerprint", 32))
+    counted = prints.select("fingerprint", low.alias("low"), high.alias("high"))
+    slices = counted.groupBy("low", "high").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+    tiles = stored(counted.join(F.broadcast(slices), ["low", "high"])  # 33 x 33 rows at most
+                   .withColumn("slice", F.pmod(F.xxhash64("fingerprint"), F.col("slices")))
+                   .groupBy("low", "high", "slice").agg(F.collect_list("fingerprint").alias("prints")), "tiles")
+    steps = [(a, b) for a in range(-radius, radius + 1) for b in range(radius - abs(a) + 1) if b or a >= 0]
+    step = F.explode(F.array(*[F.struct(F.lit(a).alias("low"), F.lit(b).alias("high")) for a, b in steps]))
+    left = (tiles.select("low", "high", "slice", "prints", step.alias("step"))
+            .select("prints", "slice", "step", (F.col("low") + F.col("step.low")).alias("low"),
+                    (F.col("high") + F.col("step.high")).alias("high")))
+    right = tiles.select("low", "high", F.col("slice").alias("other"), F.col("prints").alias("others"))
+    itself = (F.col("step.low") == 0) & (F.col("step.high") == 0)
+    return (left.join(right, ["low", "high"]).where(~itself | (F.col("other") >= F.col("slice")))
+            .select("prints", "others", F.xxhash64("low", "high", "step", "slice", "other").alias("pair"))
+            .repartition("pair").select("prints", "others"))
+
+
 def link_fingerprints(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``a``, ``b``: links whose groups are those of all pairs of distinct fingerprints within ``radius`` bits.
 
@@ -91,18 +150,6 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, tile_rows: int =
     of comparisons grows with the square of the distinct fingerprints; each pair
     of tiles holds at most about twice ``tile_rows`` of them, at any size.
     """
-    bits = F.bit_count("fingerprint")
-    slices = prints.groupBy(bits.alias("bits")).agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
-    tiles = stored(prints.withColumn("bits", bits).join(F.broadcast(slices), "bits")  # 65 rows at most
-                   .withColumn("slice", F.pmod(F.xxhash64("fingerprint"), F.col("slices")))
-                   .groupBy("bits", "slice").agg(F.collect_list("fingerprint").alias("prints")), "tiles")
-    left = tiles.select("prints", "slice", "bits",
-                        F.explode(F.sequence("bits", F.col("bits") + radius)).alias("near"))
-    right = tiles.select(F.col("bits").alias("near"), F.col("slice").alias("other"), F.col("prints").alias("others"))
-    pairs = (left.join(right, "near").where((F.col("near") > F.col("bits")) | (F.col("other") >= F.col("slice")))
-             .select("prints", "others", F.xxhash64("bits", "slice", "near", "other").alias("pair"))
-             .repartition("pair"))
-
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for one, other in zip(frame["prints"], frame["others"]):
@@ -110,7 +157,7 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, tile_rows: int =
                                   np.asarray(other, np.int64).view(np.uint64), radius)
                 yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return pairs.select("prints", "others").mapInPandas(compare, "a long, b long")
+    return tile_pairs(prints, radius, tile_rows).mapInPandas(compare, "a long, b long")
 
 
 def fingerprint_groups(docs: DataFrame, doc_id: str = "doc_id", radius: int = RADIUS) -> DataFrame:
