@@ -2,9 +2,9 @@
 
 The benchmark's windows of ten words form a hash set. Every document computes the
 hashes of its own windows inside its row; only those in the set become rows, and a
-join on the words themselves confirms them. A benchmark too large for a set inside
-the plan goes the same way with all windows joined by shuffle. Only built-in
-functions run.
+join on the words themselves confirms them. For a large benchmark the set is a
+broadcast table of hashes that the windows are looked up in where the text is read,
+so again only hits are shuffled. Only built-in functions run.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from runtally.llm.shared import let, lower_ascii, read_table, stored
 WINDOW = 10
 SET_LIMIT = 100_000
 """Most windows whose hashes are sent with the plan; each takes 8 bytes."""
+BROADCAST_LIMIT = 5_000_000
+"""Most windows whose hashes are broadcast as a table, about 150 MB; beyond it Spark picks the join."""
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -61,7 +63,8 @@ def _windows_of(tokens: Column, lengths: list[int], wanted: list[int] | None) ->
             F.slice(t, m["at"] + 1, m["length"]).alias("words"))).alias("hits")))
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_limit: int = SET_LIMIT) -> DataFrame:
+def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_limit: int = SET_LIMIT,
+             broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_words``, ``hit_words``, ``items`` for each row of ``docs``.
 
     ``hit_words`` are the positions, from 0, of the words inside any occurrence of a
@@ -71,13 +74,17 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_li
     """
     windows = stored(benchmark_windows(benchmark, window), "benchmark-windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect()) or [window]  # 1 to ``window``
-    small = windows.count() <= set_limit
-    wanted = [r[0] for r in windows.select("hash").distinct().collect()] if small else None
+    size = windows.count()
+    wanted = [r[0] for r in windows.select("hash").distinct().collect()] if size <= set_limit else None
     found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"),
                         _windows_of(words(F.col("text")), lengths, wanted).alias("own"))
-    hits = found.select("row", "doc_id", "text_key", "own.n_words", F.explode_outer("own.hits").alias("hit"))
+    hits = found.select("row", "doc_id", "text_key", "own.n_words", F.posexplode_outer("own.hits").alias("nth", "hit"))
+    if wanted is None:
+        listed = windows.select(F.col("hash").alias("listed")).distinct()
+        hits = (hits.join(F.broadcast(listed) if size <= broadcast_limit else listed, F.col("hit.hash") == F.col("listed"), "left")
+                .where("listed is not null or nth is null or nth = 0"))  # the first keeps a text without hits
     known = windows.select("hash", F.col("words").alias("known"), "items")
-    checked = hits.join(F.broadcast(known) if small else known,
+    checked = hits.join(known if wanted is None else F.broadcast(known),
                         (F.col("hit.hash") == F.col("hash")) & (F.col("hit.words") == F.col("known")), "left")
     covered = F.when(F.col("known").isNotNull(),
                      F.sequence(F.col("hit.at"), F.col("hit.at") + F.size("known") - 1))
@@ -98,16 +105,16 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
     """``docs`` with the benchmark's words, and the gap after each, cut out of ``text``."""
     hit = (overlaps(docs, benchmark, window).where(F.size("hit_words") > 0)
            .select(F.col("doc_id").alias("hit_id"), "text_key", "hit_words").dropDuplicates(["hit_id", "text_key"]))
+    texts = docs.select(F.struct("*").alias("row"), "doc_id", "text")  # other columns may have any name
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     pieces = F.struct(F.regexp_extract_all("text", F.lit(word), F.lit(0)).alias("words"),
                       F.split("text", word).alias("gaps"))
     rest = let(pieces, lambda p: F.concat(F.get(p["gaps"], F.lit(0)), F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(p["words"]) - 1), F.col("hit_words")),
         lambda i: F.concat(F.get(p["words"], i), F.get(p["gaps"], i + 1))), "")))
-    return (docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"])
-                      & (F.xxhash64(docs["text"]) == hit["text_key"]), "left")
-            .select(*[F.when(F.col("hit_words").isNull(), docs["text"]).otherwise(rest).alias(c)
-                      if c == "text" else docs[c] for c in docs.columns]))
+    return (texts.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("text_key")), "left")
+            .select(*[F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(rest).alias(c)
+                      if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def contamination_report(spark: SparkSession, source: str) -> DataFrame:
