@@ -8,11 +8,15 @@ built-in functions run; groups are found by distributed connected components.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.llm.components import connected_components
-from runtally.llm.shared import let, lower_ascii, stored
+from runtally.llm.shared import let, lower_ascii, read_table, stored
+
+RULES = """VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+                  ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/') AS rules(action, host, path)"""
+"""The rules in force: what to do with a host, its subdomains and paths that start so."""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -90,7 +94,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` for every row of ``pages``.
 
     ``links`` has ``src`` and ``dst`` URLs, in any direction; their other ends need not
-    be pages. A page without a URL is allowed, as is one that nothing blocks.
+    be pages. A page without a URL is allowed, as is one that nothing blocks; without
+    rules that is every page. Repeated rows are judged each, and return each.
     """
     links = stored(links.select("src", "dst"), "links")
     urls = (pages.select("url").unionAll(links.select("src")).unionAll(links.select("dst")).distinct())
@@ -107,3 +112,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
             .join(decided, F.col("page_url") == F.col("url"), "left")
             .select("page_id", F.coalesce("host", host).alias("host"), F.coalesce("path", path).alias("path"),
                     "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict")))
+
+
+def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page judged by the rules in force, with the canonical links in the pages themselves as aliases."""
+    pages = read_table(spark, source, "pages")
+    return judge_pages(pages, spark.sql(f"SELECT * FROM {RULES}"), canonical_links(pages))

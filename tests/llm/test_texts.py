@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -13,7 +15,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from runtally.llm import benchmark_overlap, lattice_model, secrets, simhash, toxicity
+from runtally.llm import benchmark_overlap, lattice_model, secrets, sharding, simhash, toxicity
+from runtally.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = " ".join(f"word{i % 997} and{i % 13}" for i in range(8_000))
@@ -63,12 +66,23 @@ def test_fingerprint_groups_are_those_of_all_pairs(spark):
     want = plain_groups(range(len(prints)), linked)
     rows = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
     for tile_rows in (16, 10_000):
+        assert simhash.tile_pairs(rows.select("fingerprint").distinct(), tile_rows=tile_rows).count() < 240 * 240 / 4
         links = simhash.link_fingerprints(rows.select("fingerprint").distinct(), tile_rows=tile_rows).collect()
         assert all((a ^ b).bit_count() <= 64 for a, b in links)
         found = rows.join(simhash.fingerprint_groups(rows), "fingerprint").collect()
         assert {r.doc_id: r.component_id for r in found} == want
 
 
+def test_links_of_large_tiles_are_those_of_all_pairs():
+    rng = np.random.default_rng(5)
+    left = rng.integers(0, 1 << 63, 1_500, dtype=np.uint64)
+    flips = [sum(1 << int(b) for b in rng.choice(64, rng.integers(1, 8), replace=False)) for _ in left]
+    right = left ^ np.array(flips, np.uint64)
+    assert len(left) * len(right) > simhash.BLOCK
+    found = {frozenset(map(int, link)) for link in zip(*simhash.near_links(left, right, 4))}
+    assert found == {frozenset((int(a), int(a) ^ f)) for a, f in zip(left, flips) if f.bit_count() <= 4}
+
+
 def plain_overlap(text, items, window=10):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()
@@ -83,12 +97,12 @@ def plain_overlap(text, items, window=10):
     return len(words), sorted(hit), found
 
 
-@pytest.mark.parametrize("limit", [100_000, 0])
-def test_benchmark_overlap_matches_a_plain_version(spark, docs, limit):
+@pytest.mark.parametrize("limits", [{}, {"set_limit": 0}, {"set_limit": 0, "broadcast_limit": 0}])
+def test_benchmark_overlap_matches_a_plain_version(spark, docs, limits):
     items = [(1, "quick brown fox jumps over the lazy dog near the old river"), (2, "ÉLAN vital"), (3, None), (4, "..."),
              (20, "quick brown fox jumps over the lazy dog near the old river"), (5, "one")]
     bench = spark.createDataFrame(items, "item_id long, text string")
-    got = benchmark_overlap.overlaps(docs, bench, set_limit=limit).collect()
+    got = benchmark_overlap.overlaps(docs, bench, **limits).collect()
     want = [(i, *plain_overlap(t, items)) for i, t in TEXTS]
     key = lambda r: (r[0] is None, r[0] or 0, r[1], str(r[2]))
     assert (sorted([(r.doc_id, r.n_words, sorted(r.hit_words), set(r["items"])) for r in got], key=key)
@@ -103,6 +117,10 @@ def test_contaminated_documents_go_and_spans_are_cut(spark, docs):
     assert cut.columns == docs.columns
     assert sorted(str(r.text) for r in cut.select("text").collect()) == sorted(
         str(t).replace("another text under ", "") for _, t in TEXTS)
+    clashing = docs.withColumns({"hit_words": F.lit("x"), "hit_id": F.lit(1), "text_key": F.lit(2), "row": F.lit(3)})
+    again = benchmark_overlap.cut_spans(clashing, bench)
+    assert again.columns == clashing.columns and again.where("text = 'a used id' and hit_words = 'x'").count() == 1
+    assert benchmark_overlap.drop_contaminated(clashing, bench).count() == len(TEXTS) - 1
     assert benchmark_overlap.drop_contaminated(docs, bench.limit(0)).count() == len(TEXTS)
 
 
@@ -212,6 +230,26 @@ def test_lattice_sums_over_all_splits():
     want = (chance[" ab"] + chance[" a"] * chance["b"] + chance[" "] * chance["ab"] + chance[" "] * chance["a"] * chance["b"])
     assert np.isclose(np.exp(model.score(b"ab")), want)
     assert np.isfinite(model.score("ж".encode() * 3_000))
+    uses = lattice_model.Counter()
+    for piece, share in model.expected_uses(b"ab"):
+        uses[piece] += share
+    ways = {(" ab",): 0, (" a", "b"): 0, (" ", "ab"): 0, (" ", "a", "b"): 0}
+    for way in ways:
+        ways[way] = np.prod([chance[p] for p in way]) / want
+    assert all(np.isclose(n, sum(w for way, w in ways.items() if p in way)) for p, n in uses.items())
+    assert np.isclose(dict(model.expected_uses("ж".encode()))["<0xD0>"], 1)
+
+
+def test_expected_uses_count_every_word_as_often_as_it_comes(spark):
+    model = lattice_model.Lattice({" a": 4.0, "b": 2.0, "ab": 1.0, " ": 1.0, "a": 1.0, " ab": 1.0})
+    counts = {"ab": 50, "a": 20, "abba": 5, "aж": 3}
+    words = spark.createDataFrame([(bytearray(w.encode()), n) for w, n in counts.items()], "word binary, count long")
+    want = lattice_model.Counter()
+    for word, n in counts.items():
+        for piece, share in model.expected_uses(word.encode()):
+            want[piece] += n * share
+    got = lattice_model._expected_uses(words, model)
+    assert got.keys() == want.keys() and all(np.isclose(got[p], want[p]) for p in want)
 
 
 def test_text_scores_match_plain_counts(docs):
@@ -233,6 +271,42 @@ def test_text_scores_match_plain_counts(docs):
     assert all(r.n_known == 0 for r in lattice_model.score_texts(docs, docs.limit(0), vocabulary).collect())
 
 
+def crc_sha(items):
+    return hashlib.sha256(",".join(items).encode()).hexdigest()
+
+
+def write_tables(spark, **tables):
+    path = new_work_dir(spark, "small-tables")
+    for name, rows in tables.items():
+        rows.write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
+def test_reports_over_tables_match_plain_versions(spark, docs):
+    # Invented texts and credentials.
+    more = [(20, 'é password = "hunter2hunter2" and ' + "AKIA" + "C" * 16), (21, "0f" * 15 + " token:abcdef")]
+    texts = [*TEXTS, *more]
+    all_docs = docs.unionAll(spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in more], SCHEMA))
+    items = [(7, "fox jumps over the lazy dog near the old river bank today"), (30, "token abcdef"), (4, "token")]
+    source = write_tables(spark, documents=all_docs, benchmark=spark.createDataFrame(items, "item_id long, text string"))
+    order = lambda rows: sorted(rows, key=str)
+
+    got = order(tuple(r)[:5] for r in secrets.secrets_report(spark, source).select(
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256").collect())
+    want = {20: (1, 1, 0, ["assign:2:28", "access:34:54"]), 21: (1, 0, 1, ["hex:0:30", "assign:31:43"])}
+    assert got == order((i, *want.get(i, (0, 0, 0, []))[:3], crc_sha(want.get(i, (0, 0, 0, []))[3])) for i, _ in texts)
+
+    got = order(map(tuple, benchmark_overlap.contamination_report(spark, source).collect()))
+    plain = [(i, *plain_overlap(t, items)) for i, t in texts]
+    assert got == order((i, n, len(hit), len(found), crc_sha(sorted(map(str, found))), bool(hit)) for i, n, hit, found in plain)
+
+    got = order((r.doc_id, r.size, r.text_crc32) for r in sharding.shard_documents(spark, source).collect())
+    assert got == order((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in texts)
+
+    got = order((r.doc_id, r.fingerprint) for r in simhash.near_duplicate_groups(spark, source).collect())
+    assert got == order((i, f"{plain_fingerprint(t):016x}") for i, t in texts)
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark, docs, small):
     wide = docs.withColumns({"shard": F.lit("x"), "fingerprint": F.lit(1), "copies": F.lit(None).cast("int")})
     for name, stage in corpus_pipeline.STAGES:
