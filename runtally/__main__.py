@@ -2,6 +2,7 @@
 
     python -m runtally daily-run --store ROOT --feed-docs PATH --tracked PATH
     python -m runtally rebuild --store ROOT
+    python -m runtally clean-raw --store ROOT
     python -m runtally report NAME --source DIR --out PATH
 
 ``spark-submit`` works the same way (``spark-submit -m`` is not available, so
@@ -13,7 +14,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from runtally.plans import jobs, reports
+from runtally.plans import jobs, reports, upkeep
 from runtally.session import build_session
 from runtally.sources.store import SeriesStore
 
@@ -36,6 +37,8 @@ def main(argv=None) -> None:
     run.add_argument("--tracked", required=True, help="Parquet folder of tracked countries")
     rebuild = sub.add_parser("rebuild", help="overwrite the clean table from full history")
     rebuild.add_argument("--store", required=True)
+    clean = sub.add_parser("clean-raw", help="set raw rows without a valid date aside and drop repeated rows")
+    clean.add_argument("--store", required=True)
     rep = sub.add_parser("report", help="write one report as Parquet")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--source", required=True, help="folder holding <table>.parquet inputs")
@@ -51,6 +54,8 @@ def main(argv=None) -> None:
         store = SeriesStore(spark, args.store).create_tables()
         jobs.rebuild_daily(store)
         print(json.dumps({"mark": store.mark("last_date_cases_deaths")}))
+    elif args.command == "clean-raw":
+        upkeep.clean_raw_tables(SeriesStore(spark, args.store))
     else:
         REPORTS[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
 

@@ -21,6 +21,7 @@ storing rows that no longer fit; ``redone_on_conflict`` runs a job again then.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -228,6 +229,28 @@ class SeriesStore:
             change.added = self.write_folders(table, new, arranged)
         self.commit(changes)
 
+    def branch(self, folders: Folders) -> SeriesStore:
+        """A store over the same files whose tables start with these folders.
+
+        Nobody sees what it commits until ``publish`` takes it over.
+        """
+        side = SeriesStore(self.spark, self.root)
+        side.ddl, side.log = self.ddl, CommitLog(self.spark, self.root, uuid.uuid4().hex[:12])
+        side.log.commit({table: Change(added=parts) for table, parts in folders.items()})
+        return side
+
+    def publish(self, side: SeriesStore, since: Snapshot) -> Folders:
+        """Make the branch's tables this store's, in one commit; return the folders that each one gained.
+
+        Its tables must still be as ``since`` has them.
+        """
+        changes = {}
+        for table, parts in side.log.current().items():
+            now = since.folders.get(table, [])
+            changes[table] = Change(added=sorted(set(parts) - set(now)), removed=sorted(set(now) - set(parts)), base=now)
+        self.log.commit(changes)
+        return {table: change.added for table, change in changes.items()}
+
     def unused(self, older_than: float = 0) -> list[str]:
         """Folders that no table has had for ``older_than`` seconds, as full paths."""
         return [f"{self.root}/{f}" for f in self.log.unused(older_than)]

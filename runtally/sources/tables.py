@@ -18,6 +18,7 @@ REQUESTS = "report_requests"
 DAILY = "daily_increments"
 REJECTS = "feed_rejects"
 RUN_LOG = "run_log"
+QUARANTINE = "quarantine"
 
 INPUT_TABLES = [CASES, DEATHS, FEED_DOCS, JOB_MARKS, TRACKED, REQUESTS]
 
@@ -29,7 +30,9 @@ TABLE_DDL = {
             "number_of_cases_daily BIGINT, number_of_deaths_daily BIGINT"),
     JOB_MARKS: "stage STRING, mark STRING, seq BIGINT, set_at TIMESTAMP",
     RUN_LOG: ("run_date STRING, failed_step STRING, case_rows BIGINT, death_rows BIGINT, daily_rows BIGINT, "
-              "case_mark STRING, death_mark STRING, daily_mark STRING, error STRING, finished_at TIMESTAMP"),
+              "case_mark STRING, death_mark STRING, daily_mark STRING, error STRING, finished_at TIMESTAMP, "
+              "folders ARRAY<STRING>"),
+    QUARANTINE: "source STRING, obs_date STRING, country STRING, region STRING, total BIGINT",
     REJECTS: "doc_id BIGINT, measure STRING, http_status INT, noted_at TIMESTAMP",
 }
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from runtally.operators.series import daily_history
 from runtally.plans import jobs as J
 from runtally.plans import schedule, upkeep
+from runtally.plans.jobs import MissingCountries
 from runtally.session import new_work_dir
 from runtally.sources import marks as M
 from runtally.sources.store import SeriesStore
-from runtally.sources.tables import CASES, DAILY, DEATHS, FEED_DOCS, JOB_MARKS, RUN_LOG, TRACKED, read
+from runtally.sources.tables import CASES, DAILY, DEATHS, FEED_DOCS, JOB_MARKS, QUARANTINE, RUN_LOG, TRACKED, read
 from tests.test_jobs import doc, feeds, tracked
 
 
@@ -87,12 +88,17 @@ def test_large_months_keep_several_files(spark):
     assert upkeep.compact_table(store, CASES).count() == 0
 
 
-def test_runs_take_up_what_earlier_ones_left(spark):
+def later_documents(spark):
+    """Made-up documents of four fetch days."""
     more = [doc(10, "confirmed", 2, {"A": {"All": {"2022-06-04": 20}}}),  # B is missing on this day
             doc(11, "deaths", 2, {"A": {"All": {"2022-06-04": 2}}, "B": {"All": {"2022-06-04": 1}}}),
             doc(12, "confirmed", 3, {"A": {"All": {"2022-06-04": 20, "2022-06-05": 21}}, "B": {"All": {"2022-06-04": 9}}}),
             doc(13, "deaths", 3, {"A": {"All": {"2022-06-04": 2, "2022-06-05": 2}}, "B": {"All": {"2022-06-04": 1}}})]
-    docs = feeds(spark).where("doc_id <> 1").unionAll(spark.createDataFrame(more, feeds(spark).schema))
+    return feeds(spark).where("doc_id <> 1").unionAll(spark.createDataFrame(more, feeds(spark).schema))
+
+
+def test_runs_take_up_what_earlier_ones_left(spark):
+    docs = later_documents(spark)
     root = new_work_dir(spark, "store")
     SeriesStore(spark, root).create_tables()
     got = [tuple(r) for r in schedule.replay_schedule(spark, root, docs, tracked(spark)).orderBy("run_date").collect()]
@@ -130,3 +136,83 @@ def test_a_second_daily_run_adds_nothing(spark, store):
     again = J.daily_run(store, feeds(spark), tracked(spark))
     assert not again.written and again.appended == 0
     assert {t: rows(store.table(t)) for t in before} == before
+
+
+def state(store):
+    """Everything that runs leave, without the times at which they wrote it."""
+    tables = {t: rows(store.table(t)) for t in (CASES, DEATHS, DAILY)}
+    return tables | {"marks": M.stored_marks(store.table(JOB_MARKS)), "runs": rows(schedule.run_history(store))}
+
+
+def test_a_withdrawn_day_leaves_what_runs_without_it_leave(spark):
+    docs, day = later_documents(spark), "2022-06-04"
+    others = docs.where(F.to_date("fetched_at") != F.lit(day).cast("date"))
+    made = spark.createDataFrame([("2022-05-31", 8, "A", "All"), ("2022-05-31", 8, "A", "All")],
+                                 "obs_date string, number_of_cases bigint, country string, region string")
+    stores = []
+    for source in (docs, others):
+        store = SeriesStore(spark, new_work_dir(spark, "store")).create_tables()
+        store.append(CASES, made)
+        schedule.replay_schedule(spark, store.root, source, tracked(spark))
+        stores.append(store)
+    old, want = (state(s) for s in stores)
+    store = stores[0]
+    store.append(CASES, made.limit(1))  # another job's row, which stays
+    want[CASES] = sorted([*want[CASES], tuple(made.first())], key=str)
+    commits = len(store.log.names("_commits"))
+    got = schedule.withdraw_day(store, docs, tracked(spark), day).collect()
+    assert len(store.log.names("_commits")) == commits + 1
+    assert state(SeriesStore(spark, store.root)) == want
+    before, after = ({r[:3]: r[3:] for r in s[DAILY]} for s in (old, want))
+    none = (None, None)
+    assert got and {tuple(r)[:3]: tuple(r)[3:] for r in got} == {
+        k: (before.get(k, none)[0], after.get(k, none)[0], before.get(k, none)[1], after.get(k, none)[1])
+        for k in before.keys() | after.keys() if before.get(k) != after.get(k)}
+    assert schedule.withdraw_day(store, docs, tracked(spark), day).count() == 0
+    upkeep.compact_table(store, keep_for=0)
+    store.replace(DAILY, store.table(DAILY))
+    with pytest.raises(RuntimeError, match="rewritten"):
+        schedule.withdraw_day(store, docs, tracked(spark), "2022-06-06")
+    assert state(store) == want
+
+
+def test_new_countries_get_their_whole_history(spark, store):
+    J.daily_run(store, feeds(spark), tracked(spark))
+    more = [doc(20, "confirmed", 2, {"N": {"All": {"2022-05-30": 3, "2022-06-01": 5, "2022-06-03": 9}}, "A": {"All": {"2022-05-01": 1}}}),
+            doc(21, "deaths", 2, {"N": {"All": {"2022-05-30": 0, "2022-06-01": 1, "2022-06-03": 1}}})]
+    docs = feeds(spark).unionAll(spark.createDataFrame(more, feeds(spark).schema))
+    listed = tracked(spark, [("N", True, dt.date(2022, 6, 1)), ("A", True, dt.date(2022, 6, 1)), ("Gone", False, dt.date(2022, 6, 1))])
+    # An ordinary run may have stored the newest day already, as if the series began there.
+    for table, column, total in ((CASES, "number_of_cases", 9), (DEATHS, "number_of_deaths", 1)):
+        store.append(table, spark.createDataFrame([("2022-06-03", total, "N", "All")], f"obs_date string, {column} bigint, country string, region string"))
+    store.append(DAILY, spark.createDataFrame([("2022-06-03", "N", "All", 9, 1)], store.ddl[DAILY]))
+    marks, others = rows(store.marks()), rows(store.table(DAILY).where("country <> 'N'"))
+    got = rows(upkeep.add_countries(store, docs, listed, "2022-01-01"))
+    assert got == [("2022-05-30", "N", "All", 3, 0), ("2022-06-01", "N", "All", 2, 1), ("2022-06-03", "N", "All", 4, 0)]
+    assert rows(store.table(DAILY)) == rows(daily_history(store.table(CASES), store.table(DEATHS))) == sorted(others + got, key=str)
+    assert rows(store.marks()) == marks
+    before = store.log.current()
+    assert upkeep.add_countries(store, docs, listed, "2022-01-01").count() == 0
+    with pytest.raises(MissingCountries, match="M"):
+        upkeep.add_countries(store, docs, tracked(spark, [("M", True, dt.date(2022, 6, 1))]), "2022-01-01")
+    assert store.log.current() == before
+
+
+def test_cleaning_loses_no_row_that_arrives_meanwhile(spark, store):
+    schema = "obs_date string, number_of_cases bigint, country string, region string"
+    good = [("2022-05-31", 8, "A", "All"), ("2022-05-31", 9, "A", "All"), ("2022-05-31", None, "A", None), ("2021-01-01", 1, "B", "All")]
+    bad = [("2022-5-31", 8, "A", "All"), ("2022-5-31", 8, "A", "All"), (None, 1, "A", "All")]
+    store.append(CASES, spark.createDataFrame(good + good[:3] + bad, schema))
+    late, write = ("2022-05-31", 10, "A", "R"), store.rewrite
+
+    def write_after_another(*args, **kwargs):
+        SeriesStore(spark, store.root).append(CASES, spark.createDataFrame([late], schema))
+        write(*args, **kwargs)
+
+    store.rewrite = write_after_another
+    upkeep.clean_raw_tables(store)
+    now = SeriesStore(spark, store.root)
+    assert rows(now.table(CASES)) == sorted([*good, late], key=str) and now.table(DEATHS).count() == 0
+    assert rows(now.table(QUARANTINE)) == sorted([(CASES, d, c, r, n) for d, n, c, r in bad], key=str)
+    upkeep.clean_raw_tables(now)
+    assert now.table(QUARANTINE).count() == 3 and now.table(CASES).count() == 5
