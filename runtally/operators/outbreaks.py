@@ -16,6 +16,8 @@ from runtally.operators.series import CASES_DAILY, CASES_TOTAL, DAY_KEY, DEATHS_
 
 PER, HIGH_RATE, WEEK = 100_000, 50, 7
 LAGS, LEAST_PAIRS, TIE = 42, 30, 1e-9
+PASSED_ON = [k * (2 / 3) ** k for k in range(1, 15)]
+"""How likely an infection is passed on 1 to 14 days later, up to a common factor."""
 
 
 def day_text(day: Column | str) -> Column:
@@ -44,6 +46,22 @@ def daily_estimates(cases_raw: DataFrame, deaths_raw: DataFrame) -> DataFrame:
                        (F.col("at") == F.col("day")).alias("reported"))
 
 
+def reproduction(estimates: DataFrame) -> DataFrame:
+    """How many people one infected person infects, per series and day, from daily estimates of its cases.
+
+    A week's cases over those expected from the cases of the two weeks before each of its
+    days; null if none were expected. Starts three weeks after a series' first day, which holds
+    all earlier cases. Every calendar day has a row, so a week's expected cases are the weighted sums
+    of the weeks that began 1 to 14 days earlier.
+    """
+    own = Window.partitionBy(*SERIES).orderBy("obs_date")
+    weekly = estimates.select(*DAY_KEY, F.row_number().over(own).alias("n"),
+                              F.sum("daily_estimate").over(own.rowsBetween(1 - WEEK, 0)).alias("cases_7d"))
+    expected = sum(F.lag("cases_7d", k).over(own) * (w / sum(PASSED_ON)) for k, w in enumerate(PASSED_ON, 1))
+    return (weekly.withColumn("expected", expected).where(F.col("n") > 3 * WEEK)
+            .select("country", "region", "obs_date", "cases_7d", F.try_divide("cases_7d", "expected").alias("reproduction_number")))
+
+
 def national(daily: DataFrame) -> DataFrame:
     """Daily cases and deaths of the national series, by day number."""
     return daily.where(F.col("region") == "All").select(
