@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from runtally.plans import reports
+import pytest
+
+from runtally.plans import analytics, audits, reports
 from tests.conftest import data_dir
 
 
@@ -13,22 +15,38 @@ def plan(df) -> str:
 
 
 def test_full_rebuild_reduces_before_shuffling(spark):
-    """Raw rows are combined per series-day before their one shuffle; only reduced rows move again."""
+    """Raw rows move once, to their series; they are combined per series-day there and never move again."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         p = plan(reports.monthly_report(spark, data_dir("sf0.01")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)
-    assert len(exchanges) == 2, p
+    assert len(exchanges) == 1, p
     assert re.match(r"country#\d+, region#\d+, \d+", exchanges[0]), exchanges
-    assert re.match(r"obs_date#\d+, country#\d+, region#\d+, \d+", exchanges[1]), exchanges
-    below = p.split("Exchange hashpartitioning(obs_date")[1]
-    assert "partial_max" in below.split("Union")[0], p
+    above, below = p.split("Exchange hashpartitioning(country")
+    assert "partial_max" in above and "Aggregate" not in below, p
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" not in p
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p
 
 
+RAW_ROWS_MOVE_BY = {
+    reports.daily: ["country, region"],
+}
+
+
+@pytest.mark.parametrize("query", RAW_ROWS_MOVE_BY, ids=lambda q: q.__name__)
+def test_raw_rows_move_once(spark, query):
+    """Each raw row is shuffled once, whatever is counted or compared after that."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(query(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moves = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", p)
+    assert [re.sub(r"#\d+", "", keys) for keys in moves] == RAW_ROWS_MOVE_BY[query], p
+
+
 def test_series_filter_reaches_the_scan(spark):
     df = reports.range_breakdown_report(spark, data_dir("sf0.01"))
     p = plan(df)
