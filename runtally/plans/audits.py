@@ -3,20 +3,20 @@
 The raw tables are dirty by nature (retried loads, reloads with other totals,
 null totals, malformed dates, downward revisions).  These jobs count and list
 that dirt so an operator can see what the clean table silently absorbs.
-All of them are aggregations with map-side partial aggregation, so a hot
-series or country never sends its raw rows through one task unreduced.
+Counts per series-day or series send every raw row to the task of its series once;
+all later steps find them there.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runtally.functions.dates import is_valid_date
 from runtally.operators.series import (CASES_DAILY, CASES_TOTAL, DAY_KEY, DEATHS_DAILY,
-                                       DEATHS_TOTAL, SERIES, joined_series, reduce_totals,
+                                       DEATHS_TOTAL, SERIES, by_series, increment, joined_series, reduce_totals,
                                        series_days, single_measure_daily, to_daily, valid_rows)
 from runtally.plans.reports import DAILY_HISTORY_SQL
 from runtally.sources import tables as T
@@ -124,37 +124,25 @@ SELECT *, 'deaths' FROM (SELECT * FROM d EXCEPT SELECT * FROM c)"""
 def data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
     """One line of dirt counts per raw table.
 
-    Counts come from four aggregations per table: a scan-level count, a
-    distinct-row count, a per-series-day count of distinct totals, and the
-    table's own daily increments.  Each is a partial-then-final aggregate.
+    Each table is read once and its rows move once. They are counted per distinct row, then
+    per series-day, whose greatest totals give the table's own daily increments.
     """
-    parts = []
+    def total(c: Column, name: str) -> Column:
+        return F.coalesce(F.sum(c.cast("bigint")), F.lit(0).cast("bigint")).alias(name)
+
+    lines = []
     for name, df, measure in _raw(spark, source):
-        tag = F.lit(name).alias("source")
-        parts.append(df.agg(F.count(F.lit(1)).alias("total_rows"),
-                            F.sum((~is_valid_date("obs_date")).cast("long")).alias("bad_dates"),
-                            F.sum(F.col(measure).isNull().cast("long")).alias("null_totals"))
-                     .select(tag, "*"))
-        parts.append(df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(tag, "*"))
-        parts.append(valid_rows(df).groupBy(*DAY_KEY)
-                     .agg((F.count_distinct(measure) + F.max(F.col(measure).isNull().cast("int")))
-                          .alias("n"))
-                     .agg(F.sum((F.col("n") > 1).cast("long")).alias("conflicting_keys"))
-                     .select(tag, "*"))
-        parts.append(single_measure_daily(df, measure, "daily")
-                     .agg(F.sum((F.col("daily") < 0).cast("long")).alias("negative_days"))
-                     .select(tag, "*"))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    zero = F.lit(0).cast("bigint")
-    return (stacked.groupBy("source")
-            .agg(*[F.max(c).alias(c) for c in ["total_rows", "bad_dates", "null_totals",
-                                               "distinct_rows", "conflicting_keys", "negative_days"]])
-            .select("source", "total_rows",
-                    F.coalesce("bad_dates", zero).alias("bad_dates"),
-                    F.coalesce("null_totals", zero).alias("null_totals"),
-                    (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                    F.coalesce("conflicting_keys", zero).alias("conflicting_keys"),
-                    F.coalesce("negative_days", zero).alias("negative_days")))
+        distinct = by_series(_as_total(df, name, measure)).groupBy(*DAY_KEY, "total").agg(F.count(F.lit(1)).alias("copies"))
+        days = distinct.groupBy(*DAY_KEY).agg(
+            F.sum("copies").alias("n"), F.count(F.lit(1)).alias("n_distinct"), F.max("total").alias("total"),
+            F.sum(F.when(F.col("total").isNull(), F.col("copies")).otherwise(0)).alias("n_null")).withColumn("valid", is_valid_date("obs_date"))
+        daily = increment("total", Window.partitionBy(*SERIES, "valid").orderBy("obs_date"))
+        valid = F.col("valid")
+        lines.append(days.withColumn("daily", daily).agg(
+            total(F.col("n"), "total_rows"), total(F.when(~valid, F.col("n")), "bad_dates"), total(F.col("n_null"), "null_totals"),
+            total(F.col("n") - F.col("n_distinct"), "repeated_rows"), total(valid & (F.col("n_distinct") > 1), "conflicting_keys"),
+            total(valid & (F.col("daily") < 0), "negative_days")).select(F.lit(name).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, lines)
 
 
 def _quality_sql(table: str, measure: str) -> str:
