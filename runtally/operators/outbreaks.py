@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runtally.functions.dates import day_number, is_valid_date
-from runtally.operators.series import CASES_DAILY, CASES_TOTAL, DAY_KEY, DEATHS_DAILY, DEATHS_TOTAL, SERIES
+from runtally.operators.series import CASES_DAILY, CASES_TOTAL, DAY_KEY, DEATHS_DAILY, DEATHS_TOTAL, SERIES, by_series
 
 PER, HIGH_RATE, WEEK = 100_000, 50, 7
 LAGS, LEAST_PAIRS, TIE = 42, 30, 1e-9
@@ -34,7 +34,7 @@ def daily_estimates(cases_raw: DataFrame, deaths_raw: DataFrame) -> DataFrame:
     measures = [("confirmed", cases_raw, CASES_TOTAL), ("deaths", deaths_raw, DEATHS_TOTAL)]
     rows = [raw.where(is_valid_date("obs_date") & F.col(total).isNotNull())
             .select(F.lit(name).alias("measure"), *DAY_KEY, F.col(total).alias("total")) for name, raw, total in measures]
-    known = rows[0].unionAll(rows[1]).groupBy("measure", *DAY_KEY).agg(F.max("total").alias("total"))
+    known = by_series(rows[0].unionAll(rows[1])).groupBy("measure", *DAY_KEY).agg(F.max("total").alias("total"))
     back = Window.partitionBy("measure", *SERIES).orderBy(F.desc("obs_date"))  # latest day first
     lowered = known.select("measure", *SERIES, day_number("obs_date").alias("day"), F.lead(day_number("obs_date")).over(back).alias("before"),
                            F.min("total").over(back.rowsBetween(Window.unboundedPreceding, 0)).alias("total"), "obs_date")

@@ -33,6 +33,7 @@ def test_full_rebuild_reduces_before_shuffling(spark):
 RAW_ROWS_MOVE_BY = {
     reports.daily: ["country, region"],
     audits.data_quality_summary: ["country, region"] * 2,
+    analytics.comparable_daily_series: ["country, region"],
 }
 
 
