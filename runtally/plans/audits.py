@@ -54,13 +54,12 @@ def align_case_death_series(spark: SparkSession, source: str) -> DataFrame:
     """Raw case and death rows with valid dates, inner-joined as stored.
 
     Repeats are kept, so a series-day stored m times in one table and n
-    times in the other gives m * n rows.  Each side is first counted per
-    (series-day, total) with map-side combining, so repeated copies never
-    travel through the join; the pairs are expanded after it, in the task
-    that holds the key.
+    times in the other gives m * n rows.  Rows move once, to the task of their
+    series-day.  Each side is counted there per total, so that the join meets no
+    repeated copies; the pairs are expanded after it.
     """
     def counted(df: DataFrame, measure: str) -> DataFrame:
-        return (valid_rows(df).groupBy(*DAY_KEY, measure)
+        return (valid_rows(df).select(*DAY_KEY, measure).repartition(*DAY_KEY).groupBy(*DAY_KEY, measure)
                 .agg(F.count(F.lit(1)).alias(f"n_{measure}")))
 
     pairs = counted(T.cases(spark, source), CASES_TOTAL).join(
