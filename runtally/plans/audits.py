@@ -79,15 +79,11 @@ JOIN (SELECT * FROM death_totals WHERE {VALID_DATE_SQL}) d
 
 def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Series-days stored more than once, with how many distinct totals they carry."""
-    parts = []
-    for name, df, measure in _raw(spark, source):
-        parts.append(valid_rows(df).groupBy(*DAY_KEY).agg(
-            F.count(F.lit(1)).alias("row_count"),
-            (F.count_distinct(measure) + F.max(F.col(measure).isNull().cast("int"))).alias("distinct_totals"))
-            .where(F.col("row_count") > 1)
-            .select(F.lit(name).alias("source"), *DAY_KEY, "row_count",
-                    F.col("distinct_totals").cast("bigint").alias("distinct_totals")))
-    return reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, [_as_total(valid_rows(df), name, measure)
+                                          for name, df, measure in _raw(spark, source)])
+    return (by_series(rows).groupBy("source", *DAY_KEY, "total").agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("source", *DAY_KEY).agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_totals"))
+            .where(F.col("row_count") > 1))
 
 
 DUPLICATE_KEY_AUDIT_SQL = f"""

@@ -35,6 +35,7 @@ RAW_ROWS_MOVE_BY = {
     audits.data_quality_summary: ["country, region"] * 2,
     analytics.comparable_daily_series: ["country, region"],
     audits.align_case_death_series: ["obs_date, country, region"] * 2,
+    audits.duplicate_key_audit: ["country, region"],
 }
 
 
