@@ -22,7 +22,7 @@ cannot hide itself.  At the start of a series the rows that follow help out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runtally.functions.dates import day_number
@@ -31,6 +31,8 @@ from runtally.operators.series import CASES_DAILY, DEATHS_DAILY, SERIES
 HALF_LIFE = 14.0
 HORIZON = 7
 MAD_SCALE = 1.4826
+UNKNOWN = 2 ** 62
+"""A missing increment in sorted lists, above every real one."""
 FIRST_DAY = 18_262
 """2020-01-01 as a day number."""
 
@@ -115,22 +117,30 @@ def anomaly_scores(daily: DataFrame, window: int = 28, threshold: float = 5.0,
     that follow.  The only row of a series has nothing to differ from and scores 0.
     """
     order = Window.partitionBy(*SERIES).orderBy("obs_date")
-    both = F.struct(CASES_DAILY, DEATHS_DAILY)
-    columns = ["obs_date", *SERIES, CASES_DAILY, DEATHS_DAILY]
-    listed = daily.select(*columns, F.collect_list(both).over(order.rowsBetween(-window, -1)).alias("before"),
-                          F.collect_list(both).over(order.rowsBetween(1, min_history)).alias("after"))
-    near = F.when(F.size("before") >= min_history, F.col("before")).otherwise(F.concat("before", "after"))
-
-    def median(of):
-        return F.get(F.array_sort(F.transform("near", of)), F.floor((F.size("near") - 1) / 2).cast("int"))
-
-    def score(x: str, middle: str):
-        spread = F.greatest(median(lambda row: F.abs(row[x] - F.col(middle))) * MAD_SCALE, F.lit(1.0))
-        return F.coalesce(F.abs(F.col(x) - F.col(middle)) / spread, F.lit(0.0))
-
-    middles = listed.select(*columns, near.alias("near")).select(
-        *columns, "near", median(lambda row: row[CASES_DAILY]).alias("mid_cases"),
-        median(lambda row: row[DEATHS_DAILY]).alias("mid_deaths"))
-    scored = middles.select(*columns, score(CASES_DAILY, "mid_cases").alias("cases_score"),
-                            score(DEATHS_DAILY, "mid_deaths").alias("deaths_score"))
+    both = (CASES_DAILY, DEATHS_DAILY)
+    columns = ["obs_date", *SERIES, *both]
+    listed = daily.select(*columns, *[
+        F.collect_list(F.coalesce(c, F.lit(UNKNOWN))).over(order.rowsBetween(*rows)).alias(name + c)
+        for c in both for name, rows in (("before_", (-window, -1)), ("after_", (1, min_history)))])
+
+    def near(c: str) -> Column:
+        """The baseline in order. Numbers without nulls sort fastest, so an unknown increment is the largest."""
+        before = F.col(f"before_{c}")
+        return F.sort_array(F.when(F.size(before) >= min_history, before).otherwise(F.concat(before, f"after_{c}")))
+
+    def median(ordered: str) -> Column:
+        found = F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int"))
+        return F.when(found < UNKNOWN // 2, found)
+
+    def apart(c: str) -> Column:
+        return F.sort_array(F.transform(f"near_{c}", lambda value: F.abs(value - F.coalesce(f"middle_{c}", F.lit(0)))))
+
+    def score(c: str) -> Column:
+        spread = F.greatest(median(f"apart_{c}") * MAD_SCALE, F.lit(1.0))
+        return F.coalesce(F.abs(F.col(c) - F.col(f"middle_{c}")) / spread, F.lit(0.0))
+
+    ordered = listed.select(*columns, *[near(c).alias(f"near_{c}") for c in both])
+    middles = ordered.select("*", *[median(f"near_{c}").alias(f"middle_{c}") for c in both])
+    spreads = middles.select("*", *[apart(c).alias(f"apart_{c}") for c in both])
+    scored = spreads.select(*columns, score(CASES_DAILY).alias("cases_score"), score(DEATHS_DAILY).alias("deaths_score"))
     return scored.withColumn("flagged", F.greatest("cases_score", "deaths_score") > threshold)

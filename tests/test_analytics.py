@@ -115,3 +115,16 @@ def test_forecast_learns_from_days_long_past(spark):
     got = model.forecast_next_week(df).orderBy("days_ahead").collect()
     assert [r["days_ahead"] for r in got] == list(range(1, 8)) and got[0]["forecast_date"] == "2021-04-07"
     assert all(r["history_rows"] == 30 and abs(r["forecast_cases"] - 100) < 1e-3 for r in got)
+
+
+def test_baselines_are_sorted_as_plain_numbers(spark):
+    """Sorting by a comparison function takes most of the time on large tables; missing increments don't need it."""
+    # A made-up series of ten days, three of them without a case increment.
+    data = [(f"2021-01-{d:02d}", "A", "All", None if d in (2, 3, 4) else d, 1) for d in range(1, 11)]
+    df = spark.createDataFrame(data, "obs_date string, country string, region string, "
+                                     "number_of_cases_daily long, number_of_deaths_daily long")
+    scores = model.anomaly_scores(df)
+    assert "lambdafunction(if" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["obs_date"][-2:]: r["cases_score"] for r in scores.collect()}
+    # The 10th has 1, 5, 6, 7, 8, 9 and three unknown days before it, which count as the largest: median 8, median distance 3.
+    assert got["02"] == 0 and math.isclose(got["10"], 2 / (3 * 1.4826))
