@@ -36,6 +36,7 @@ RAW_ROWS_MOVE_BY = {
     analytics.comparable_daily_series: ["country, region"],
     audits.align_case_death_series: ["obs_date, country, region"] * 2,
     audits.duplicate_key_audit: ["country, region"],
+    reports.rolling_7day_average: ["country, region"],
 }
 
 
