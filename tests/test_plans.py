@@ -37,6 +37,7 @@ RAW_ROWS_MOVE_BY = {
     audits.align_case_death_series: ["obs_date, country, region"] * 2,
     audits.duplicate_key_audit: ["country, region"],
     reports.rolling_7day_average: ["country, region"],
+    reports.monthly_fatality_ratio: ["country, region"],
 }
 
 
