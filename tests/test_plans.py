@@ -38,6 +38,7 @@ RAW_ROWS_MOVE_BY = {
     audits.duplicate_key_audit: ["country, region"],
     reports.rolling_7day_average: ["country, region"],
     reports.monthly_fatality_ratio: ["country, region"],
+    reports.monthly_report: ["country, region"],
 }
 
 
