@@ -39,6 +39,7 @@ RAW_ROWS_MOVE_BY = {
     reports.rolling_7day_average: ["country, region"],
     reports.monthly_fatality_ratio: ["country, region"],
     reports.monthly_report: ["country, region"],
+    reports.weekly_totals: ["country, region"],
 }
 
 
