@@ -40,6 +40,7 @@ RAW_ROWS_MOVE_BY = {
     reports.monthly_fatality_ratio: ["country, region"],
     reports.monthly_report: ["country, region"],
     reports.weekly_totals: ["country, region"],
+    reports.latest_day_report: ["country, region"],
 }
 
 
