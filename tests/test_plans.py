@@ -41,6 +41,7 @@ RAW_ROWS_MOVE_BY = {
     reports.monthly_report: ["country, region"],
     reports.weekly_totals: ["country, region"],
     reports.latest_day_report: ["country, region"],
+    reports.negative_increment_audit: ["country, region"],
 }
 
 
