@@ -42,6 +42,7 @@ RAW_ROWS_MOVE_BY = {
     reports.weekly_totals: ["country, region"],
     reports.latest_day_report: ["country, region"],
     reports.negative_increment_audit: ["country, region"],
+    reports.range_totals_report: ["country, region"],
 }
 
 
