@@ -43,6 +43,7 @@ RAW_ROWS_MOVE_BY = {
     reports.latest_day_report: ["country, region"],
     reports.negative_increment_audit: ["country, region"],
     reports.range_totals_report: ["country, region"],
+    reports.dashboard_request_batch: ["request_id", "country, region", "country, region"],
 }
 
 
@@ -55,7 +56,7 @@ def test_raw_rows_move_once(spark, query):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     moves = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", p)
-    assert [re.sub(r"#\d+", "", keys) for keys in moves] == RAW_ROWS_MOVE_BY[query], p
+    assert [re.sub(r"#\d+L?", "", keys) for keys in moves] == RAW_ROWS_MOVE_BY[query], p
 
 
 def test_series_filter_reaches_the_scan(spark):
