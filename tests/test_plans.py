@@ -45,6 +45,7 @@ RAW_ROWS_MOVE_BY = {
     reports.range_totals_report: ["country, region"],
     reports.dashboard_request_batch: ["request_id", "country, region", "country, region"],
     audits.increments_sum_check: ["country, region"],
+    reports.sorted_preview: ["country, region"],
 }
 
 
