@@ -61,6 +61,18 @@ def test_raw_rows_move_once(spark, query):
     assert [re.sub(r"#\d+L?", "", keys) for keys in moves] == RAW_ROWS_MOVE_BY[query], p
 
 
+SORTED_BEFORE_MOVING = [
+    reports.daily,
+]
+
+
+@pytest.mark.parametrize("query", SORTED_BEFORE_MOVING, ids=lambda q: q.__name__)
+def test_rows_move_sorted_by_series(spark, query):
+    """Rows of a series lie side by side when they are shuffled, so that their names compress."""
+    p = plan(query(spark, data_dir("sf0.01")))
+    assert re.search(r"REPARTITION_BY_COL[^\n]*\n[^\n]*Sort \[xxhash64\(country#\d+, region#\d+", p), p
+
+
 def test_series_filter_reaches_the_scan(spark):
     df = reports.range_breakdown_report(spark, data_dir("sf0.01"))
     p = plan(df)
