@@ -63,6 +63,7 @@ def test_raw_rows_move_once(spark, query):
 
 SORTED_BEFORE_MOVING = [
     reports.daily,
+    reports.rolling_7day_average,
 ]
 
 
