@@ -64,6 +64,7 @@ def test_raw_rows_move_once(spark, query):
 SORTED_BEFORE_MOVING = [
     reports.daily,
     reports.rolling_7day_average,
+    reports.monthly_fatality_ratio,
 ]
 
 
