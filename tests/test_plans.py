@@ -65,6 +65,7 @@ SORTED_BEFORE_MOVING = [
     reports.daily,
     reports.rolling_7day_average,
     reports.monthly_fatality_ratio,
+    reports.monthly_report,
 ]
 
 
