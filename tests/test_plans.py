@@ -66,6 +66,7 @@ SORTED_BEFORE_MOVING = [
     reports.rolling_7day_average,
     reports.monthly_fatality_ratio,
     reports.monthly_report,
+    reports.weekly_totals,
 ]
 
 
