@@ -67,6 +67,7 @@ SORTED_BEFORE_MOVING = [
     reports.monthly_fatality_ratio,
     reports.monthly_report,
     reports.weekly_totals,
+    reports.latest_day_report,
 ]
 
 
