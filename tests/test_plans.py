@@ -68,6 +68,7 @@ SORTED_BEFORE_MOVING = [
     reports.monthly_report,
     reports.weekly_totals,
     reports.latest_day_report,
+    reports.negative_increment_audit,
 ]
 
 
