@@ -69,6 +69,7 @@ SORTED_BEFORE_MOVING = [
     reports.weekly_totals,
     reports.latest_day_report,
     reports.negative_increment_audit,
+    reports.range_totals_report,
 ]
 
 
