@@ -70,6 +70,7 @@ SORTED_BEFORE_MOVING = [
     reports.latest_day_report,
     reports.negative_increment_audit,
     reports.range_totals_report,
+    reports.dashboard_request_batch,
 ]
 
 
