@@ -71,6 +71,7 @@ SORTED_BEFORE_MOVING = [
     reports.negative_increment_audit,
     reports.range_totals_report,
     reports.dashboard_request_batch,
+    audits.increments_sum_check,
 ]
 
 
