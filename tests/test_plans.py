@@ -72,6 +72,7 @@ SORTED_BEFORE_MOVING = [
     reports.range_totals_report,
     reports.dashboard_request_batch,
     audits.increments_sum_check,
+    reports.sorted_preview,
 ]
 
 
