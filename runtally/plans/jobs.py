@@ -120,7 +120,8 @@ def ingest_feed(store: SeriesStore, feed_docs: DataFrame, tracked: DataFrame, me
         .select("obs_date", F.col("total").alias(column), "country", "region"))
     if new_mark is None:
         return BatchResult(after, False, mark, rejected)
-    stored = now.table(table, after=mark).where(F.col("obs_date") > F.lit(mark)).select(*DAY_KEY)
+    first = after.agg(F.min("obs_date")).first()[0]  # feeds cover recent days, so older rows needn't be compared
+    stored = now.table(table, after=first).where(F.col("obs_date").between(F.lit(first), F.lit(new_mark))).select(*DAY_KEY)
     fresh, _, n_fresh = _checkpoint_counted(after.join(stored, DAY_KEY, "left_anti")
                                             .select("obs_date", column, "country", "region"))
     written = store.append(table, fresh, rows=n_fresh, since=now)

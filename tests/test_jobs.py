@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runtally.operators.series import daily_history
 from runtally.plans import jobs as J
 from runtally.sources import marks as M
-from runtally.sources.store import SeriesStore
+from runtally.sources.store import SeriesStore, Snapshot
 from runtally.sources.tables import CASES, DAILY, DEATHS, JOB_MARKS
 from runtally.streaming.refresh import FEED_DOC_SCHEMA
 
@@ -157,6 +157,15 @@ def test_reset_and_reload_is_idempotent(spark, store):
         M.CASES_STAGE: "2022-06-03", M.DEATHS_STAGE: "2022-06-03", M.TRANSFORM_STAGE: "2022-06-03"}
 
 
+def test_ingest_after_a_reset_compares_only_days_that_feeds_cover(spark, store, monkeypatch):
+    read, after = Snapshot.table, []
+    monkeypatch.setattr(Snapshot, "table", lambda self, table, **k: after.append((table, k.get("after"))) or read(self, table, **k))
+    store.reset_marks()
+    J.ingest_feed(store, feeds(spark), tracked(spark), "confirmed")
+    assert (CASES, "2022-06-01") in after
+    assert store.table(CASES).count() == 11
+
+
 def test_merge_revised_is_idempotent(spark, store):
     once = sorted(tuple(r) for r in J.merge_revised(store, feeds(spark), tracked(spark)).collect())
     twice = sorted(tuple(r) for r in J.merge_revised(store, feeds(spark), tracked(spark)).collect())
