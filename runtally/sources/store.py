@@ -173,7 +173,10 @@ class SeriesStore:
             return [folder]
         rows = rows.withColumn(MONTH, stored_month())
         (rows if arranged else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH).parquet(path)
-        return [f"{folder}/{name}" for name in self.log.names(folder) if name.startswith(f"{MONTH}=")]
+        months = [f"{folder}/{name}" for name in self.log.names(folder) if name.startswith(f"{MONTH}=")]
+        if not months:
+            self.log.discard(folder)
+        return months
 
     def commit(self, changes: dict[str, Change]) -> None:
         """Commit written folders; those of a failed commit are deleted."""
@@ -192,11 +195,14 @@ class SeriesStore:
         ``rows``, when the caller already counted the batch, saves the emptiness check.
         With ``since``, the table and those in ``unchanged`` must be as that snapshot has them.
         """
-        self._conform(table, df)
-        if rows == 0 or (rows is None and df.isEmpty()):
+        by_month = "obs_date" in self._conform(table, df).columns
+        if rows == 0 or (rows is None and not by_month and df.isEmpty()):
+            return False
+        added = self.write_folders(table, df)
+        if not added:  # no month has a row; asking first would compute the batch twice
             return False
         changes = {t: Change(base=since.folders[t]) for t in ((table, *unchanged) if since else ())}
-        changes.setdefault(table, Change()).added = self.write_folders(table, df)
+        changes.setdefault(table, Change()).added = added
         self.commit(changes)
         return True
 

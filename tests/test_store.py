@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from runtally.session import new_work_dir
 from runtally.sources import marks as M
@@ -37,6 +38,18 @@ def test_an_append_after_another_writer_replaced_the_table_is_kept(spark, root):
     assert totals(SeriesStore(spark, root).table(CASES)) == [2, 3]
 
 
+def test_an_append_computes_its_batch_once(spark, root):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(total):
+        computed.add(1)
+        return total
+
+    batch = cases(spark, *((f"2022-06-0{n}", n, "A", "All") for n in range(1, 6)))
+    SeriesStore(spark, root).append(CASES, batch.withColumn("number_of_cases", F.udf(seen, "bigint")("number_of_cases")))
+    assert computed.value == 5
+
+
 def test_an_append_during_a_rewrite_is_kept(spark, root):
     one, other = SeriesStore(spark, root), SeriesStore(spark, root)
     one.append(CASES, cases(spark, ("2022-06-01", 1, "A", "All"), ("2022-05-01", 9, "A", "All"), ("bad", 5, "A", "All")))
