@@ -6,7 +6,8 @@
     python -m runtally report NAME --source DIR --out PATH
 
 ``spark-submit`` works the same way (``spark-submit -m`` is not available, so
-submit this file).  Jobs that write need ``spark.checkpoint.dir``.
+submit this file).  Jobs that write need ``spark.checkpoint.dir``.  ``--master`` before the
+command runs it on another Spark master than the one set in the environment.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ REPORTS = {
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="runtally")
+    parser.add_argument("--master", help="Spark master, such as local[*]; by default the configured one")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("daily-run", help="ingest both feeds, then append new daily increments")
     run.add_argument("--store", required=True)
@@ -45,7 +47,7 @@ def main(argv=None) -> None:
     rep.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = build_session(args.master)
     if args.command == "daily-run":
         store = SeriesStore(spark, args.store)
         result = jobs.daily_run(store, spark.read.parquet(args.feed_docs), spark.read.parquet(args.tracked))
